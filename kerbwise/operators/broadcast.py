@@ -1,0 +1,36 @@
+"""Broadcasting a join side only behind a checked size bound."""
+
+from __future__ import annotations
+
+from collections import OrderedDict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions derived from the organisation register and DfT tables hold a few thousand rows;
+# this bound keeps a broadcast copy far below executor memory even with wide rows.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+# Decisions already taken in this process, by the plan's semantic hash and bound.
+_DECISIONS: OrderedDict[tuple[int, int], bool] = OrderedDict()
+_MAX_DECISIONS = 256
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows (a small job that stops after `max_rows + 1`)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _DECISIONS:
+        _DECISIONS[key] = df.limit(max_rows + 1).count() <= max_rows
+        while len(_DECISIONS) > _MAX_DECISIONS:
+            _DECISIONS.popitem(last=False)
+    return _DECISIONS[key]
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+
+    Beyond the bound the join falls back to the planner: a shuffle join, which AQE can still
+    turn into a broadcast when the materialised side proves small. The check is remembered per
+    plan for the life of the process.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
