@@ -59,7 +59,7 @@ def collaboration_overview(listed: DataFrame, register: DataFrame) -> DataFrame:
     rows = with_sectors(listed, register).where(F.col(PERMIT).isNotNull())
     cw = F.col("collaborative_working")
     per_permit = rows.groupBy("highway_authority", "sector", PERMIT).agg(
-        F.max((cw == F.lit("Yes")).cast("int")).alias("_yes"),
+        F.max(F.coalesce(cw == F.lit("Yes"), F.lit(False)).cast("int")).alias("_yes"),
         F.max((cw.isNull() | (cw == F.lit("No"))).cast("int")).alias("_no"),
     )
     counts = per_permit.groupBy("highway_authority", "sector").agg(
@@ -98,7 +98,7 @@ def authority_sector_pivot(collaboration: DataFrame) -> DataFrame:
 def emergency_share_by_authority(listed: DataFrame) -> DataFrame:
     """Share of each authority's listed permits that were immediate works."""
     per_permit = listed.where(F.col(PERMIT).isNotNull()).groupBy("highway_authority", PERMIT).agg(
-        F.max(F.col("work_category").isin(*IMMEDIATE_CATEGORIES).cast("int")).alias("_imm")
+        F.max(F.coalesce(F.col("work_category").isin(*IMMEDIATE_CATEGORIES), F.lit(False)).cast("int")).alias("_imm")
     )
     counts = per_permit.groupBy("highway_authority").agg(
         F.count(F.lit(1)).alias("total_permits"),

@@ -109,11 +109,11 @@ def street_repeat_excavations(events: DataFrame) -> DataFrame:
 
     at = rows.select(*part, F.col("pos").alias("_k"), F.col("promoter").alias("_k_promoter"),
                      F.col("prev_other").alias("_k_prev_other"))
-    targets = rows.where(F.col("target") & (F.col("before") >= 1)).join(
-        at, (rows["usrn"] == at["usrn"]) & (rows["bucket"] == at["bucket"]) & (rows["before"] == at["_k"])
-    ).select(
-        rows["usrn"], rows["bucket"], PERMIT, "t",
-        F.when(F.col("_k_promoter") != rows["promoter"], F.col("_k")).otherwise(F.col("_k_prev_other")).alias("_answer"),
+    targets = rows.where(F.col("target") & (F.col("before") >= 1)).select(
+        *part, PERMIT, "t", "promoter", F.col("before").alias("_k")
+    ).join(at, [*part, "_k"]).select(
+        *part, PERMIT, "t",
+        F.when(F.col("_k_promoter") != F.col("promoter"), F.col("_k")).otherwise(F.col("_k_prev_other")).alias("_answer"),
     ).where(F.col("_answer") >= 1)
     found = rows.select(*part, F.col("pos").alias("_answer"), F.col(PERMIT).alias("previous_permit"),
                         F.col("t").alias("_prev_t"))
