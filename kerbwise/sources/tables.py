@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from ..schemas import EVENT_SCHEMA, PROPERTY_LINK_SCHEMA, REGISTER_SOURCE_SCHEMA, STREET_SCHEMA
 
 TABLE_NAMES: tuple[str, ...] = (
     "permit_events", "permit_event_json", "streets", "property_links", "organisations",
@@ -10,6 +13,21 @@ TABLE_NAMES: tuple[str, ...] = (
 )
 
 
+# Tables whose stored layout is fixed; reading them with the declared schema skips schema
+# inference. The DfT tables accept text or numbers, so their types are inferred.
+DECLARED_SCHEMAS: dict[str, T.StructType] = {
+    "permit_events": EVENT_SCHEMA,
+    "streets": STREET_SCHEMA,
+    "property_links": PROPERTY_LINK_SCHEMA,
+    "organisations": REGISTER_SOURCE_SCHEMA,
+    "permit_event_json": T.StructType([
+        T.StructField("archive_path", T.StringType()),
+        T.StructField("member_name", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]),
+}
+
+
 class Tables:
     """Lazy access to the tables under `root`, one Parquet file or folder per table.
 
@@ -30,7 +48,10 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if name in DECLARED_SCHEMAS:
+                reader = reader.schema(DECLARED_SCHEMAS[name])
+            self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
