@@ -60,7 +60,7 @@ def read_zipped_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     file month. The documents are repartitioned after unzipping so that parsing is not limited
     to one task per archive.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(paths)
     docs = unzip_documents(files)
     return docs.repartition(spark.sparkContext.defaultParallelism)
 
@@ -92,7 +92,7 @@ def read_zipped_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFr
 
     An archive without a CSV member fails the load.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(paths)
     return files.select("path", "content").mapInArrow(_extract_first_csv, "path string, line string")
 
 
