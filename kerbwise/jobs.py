@@ -529,3 +529,16 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
     if fail_on_quality:
         qa.assert_quality(report)
     return report
+
+
+# --- further reports ---------------------------------------------------------------------------
+
+def overdue_in_progress_works(spark, root, year=None, month=None) -> DataFrame:
+    """In-progress works of the month still open past their proposed end date."""
+    y, m = _month_params(year, month)
+    return tm.overdue_in_progress_works(in_progress_works_england(spark, root, y, m), y, m)
+
+
+def authority_score_trend(spark, root) -> DataFrame:
+    """Disruption per authority code for every loaded month, from the all-months scores."""
+    return imp.authority_score_trend(Run(spark, root).history_scores("england"))

@@ -122,3 +122,12 @@ def score_change(scores_by_month: DataFrame, year: int, month: int, prev_year: i
         F.coalesce(_exact_sum(F.when(is_prev, F.col("total_impact_level"))), F.lit(0.0)).alias("total_previous"),
     )
     return agg.withColumn("change", F.col("total_current") - F.col("total_previous"))
+
+
+def authority_score_trend(scores_by_month: DataFrame) -> DataFrame:
+    """Per file month and authority code: streets scored, raw and weighted score sums."""
+    return scores_by_month.groupBy("year", "month", "highway_authority_swa_code").agg(
+        F.count(F.lit(1)).alias("streets"),
+        _exact_sum(F.col("total_impact_level")).alias("total_impact"),
+        F.sum("weighted_impact_level").alias("weighted_impact"),
+    )

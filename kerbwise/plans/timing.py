@@ -204,3 +204,17 @@ def concurrent_works_peak(state: DataFrame, bucket_days: int = 30) -> DataFrame:
         "usrn", "works", (-F.col("_p.neg")).cast("int").alias("peak"),
         F.timestamp_micros(F.col("_p.t")).alias("peak_start"),
     )
+
+
+def overdue_in_progress_works(in_progress: DataFrame, year: int, month: int) -> DataFrame:
+    """In-progress works still open after their proposed end date, as of the month's last day.
+
+    `days_overdue` counts days from the proposed end date to the last day of the reporting
+    month; rows without a readable proposed end date are left out.
+    """
+    month_end = F.last_day(F.make_date(F.lit(year), F.lit(month), F.lit(1)))
+    rows = in_progress.select(
+        PERMIT, "highway_authority", "promoter_organisation", "work_category",
+        iso_date(F.col("proposed_end_date")).alias("proposed_end_date"),
+    ).withColumn("days_overdue", F.datediff(month_end, F.col("proposed_end_date")).cast("int"))
+    return rows.where(F.col("days_overdue") > 0)
