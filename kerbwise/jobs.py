@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ from .plans import state as pst
 from .plans import streets as st
 from .plans import timing as tm
 from .plans import works as wk
-from .schemas import SCORE_COLUMNS, WORK_LIST_COLUMNS
+from .schemas import EVENT_SCHEMA
 from .session import fresh_dir
+from .sinks.tables import replace_partitions, replace_table
+from .sources import documents as docs_src
 from .sources.tables import Tables
 from .streaming import ingest as sing
 from .streaming import live
@@ -395,18 +398,15 @@ def concurrent_works_peak(spark, root) -> DataFrame:
 # --- landed documents and loads ----------------------------------------------------------------
 
 def event_document_rejects(spark, root) -> DataFrame:
-    from .sources.documents import event_document_rejects as rejects
-    return rejects(Tables(spark, root).permit_event_json)
+    return docs_src.event_document_rejects(Tables(spark, root).permit_event_json)
 
 
 def event_load_report(spark, root) -> DataFrame:
-    from .sources.documents import event_load_report as report
-    return report(Tables(spark, root).permit_event_json)
+    return docs_src.event_load_report(Tables(spark, root).permit_event_json)
 
 
 def unknown_document_keys(spark, root) -> DataFrame:
-    from .sources.documents import unknown_document_keys as unknown
-    return unknown(Tables(spark, root).permit_event_json)
+    return docs_src.unknown_document_keys(Tables(spark, root).permit_event_json)
 
 
 def load_permit_events(spark, root, store: str | None = None) -> DataFrame:
@@ -470,7 +470,6 @@ def ingest_new_archives(spark, landing: str, store: str, checkpoint: str) -> Dat
     """Load archives that landed under `landing` since the last run (checkpointed); return the table."""
     paths = ld.StorePaths(store)
     sing.ingest_new_archives(spark, landing, paths.events, paths.event_quarantine, checkpoint)
-    from .schemas import EVENT_SCHEMA
     return spark.read.schema(EVENT_SCHEMA).parquet(paths.events)
 
 
@@ -485,14 +484,11 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
     default). The event table is seeded from `root` on first use; the reporting month defaults
     to the latest file month after loading.
     """
-    from .schemas import EVENT_SCHEMA
-    from .sinks.tables import replace_partitions, replace_table
-
     paths = ld.StorePaths(store or fresh_dir(spark, "store"))
     t = Tables(spark, root)
     try:
         spark.read.schema(EVENT_SCHEMA).parquet(paths.events).limit(1).collect()
-    except Exception:
+    except AnalysisException:  # first run on this store: seed the event table
         replace_partitions(t.permit_events.select(*EVENT_SCHEMA.fieldNames()), paths.events, ["year", "month"])
     ld.load_event_documents(t.permit_event_json, paths.events, paths.event_quarantine)
     events = spark.read.schema(EVENT_SCHEMA).parquet(paths.events)
@@ -509,12 +505,11 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
         score_path = f"{paths.scores}/{region}"
         try:
             stored = spark.read.parquet(score_path)
-        except Exception:
+        except AnalysisException:  # no scores stored yet: nothing to archive
             stored = None
         if stored is not None:  # archive first: Parquet overwrites are not transactional
             arc.archive_scores(stored, region, year, month, paths.score_archive)
-        new = r.scores(region).checkpoint(eager=True)
-        replace_table(new, score_path)
+        replace_table(r.scores(region), score_path)
         scores[f"impact_scores_{region}"] = spark.read.parquet(score_path)
         replace_table(rep.street_permit_details(r.works(region).enriched(), r.clock),
                       f"{paths.reports}/street_permit_details_{region}")
