@@ -157,11 +157,13 @@ def promoter_activity_monthly(events: DataFrame) -> DataFrame:
     return _event_and_permit_counts(ev, ["year", "month", "promoter_code"])
 
 
-def approx_distinct_permits(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_permits(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct permits and exact rows per file month and authority code.
 
-    Uses mergeable HLL sketches (exact coupon mode at small counts, about 0.4% relative error
-    at lgConfigK 16), so per-partition sketches combine without shuffling permit references.
+    Uses mergeable HLL sketches, so per-partition sketches combine without shuffling permit
+    references. Small groups stay in the sketch's exact coupon mode; large ones use at most
+    2^14 four-bit registers (8 KiB) with about 0.8% relative standard error, which keeps the
+    5% accuracy bound about six standard errors away.
     """
     agg = events.groupBy("year", "month", "highway_authority_swa_code").agg(
         F.hll_sketch_agg(F.col(PERMIT), lg_config_k).alias("_sketch"),
