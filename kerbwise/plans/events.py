@@ -133,22 +133,29 @@ def _event_and_permit_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def unmatched_promoter_codes(events: DataFrame, organisations: DataFrame) -> DataFrame:
-    """Promoter code texts whose number form matches no register code (or that have none)."""
+    """Promoter code texts whose number form matches no register code (or that have none).
+
+    Counts are taken per code text first (map-side combined), so the anti join against the
+    register's code numbers sees one row per distinct text, however busy a promoter is.
+    """
     codes = organisations.select(number_form(F.nullif(F.col("swa_code"), F.lit("nan"))).alias("_code")).where(
         F.col("_code").isNotNull()
     ).distinct()
-    ev = events.select("promoter_swa_code", "event_reference", PERMIT,
-                       number_form(F.col("promoter_swa_code")).alias("_code"))
-    unmatched = ev.join(sized_broadcast(codes), "_code", "left_anti")
-    return _event_and_permit_counts(unmatched, ["promoter_swa_code"])
+    counts = _event_and_permit_counts(events, ["promoter_swa_code"]).withColumn(
+        "_code", number_form(F.col("promoter_swa_code"))
+    )
+    return counts.join(sized_broadcast(codes), "_code", "left_anti").select("promoter_swa_code", "events", "permits")
 
 
 def unmatched_streets(events: DataFrame, streets: DataFrame) -> DataFrame:
-    """Street number texts that are not numbers or match no street."""
+    """Street number texts that are not numbers or match no street.
+
+    Counts are taken per street text first, then the small per-text table is anti-joined with
+    the street numbers, so a very busy street never concentrates event rows in one join task.
+    """
     known = streets.select(F.col("usrn").alias("_street")).distinct()
-    ev = events.select("usrn", "event_reference", PERMIT, street_number(F.col("usrn")).alias("_street"))
-    unmatched = ev.join(known, "_street", "left_anti")
-    return _event_and_permit_counts(unmatched, ["usrn"])
+    counts = _event_and_permit_counts(events, ["usrn"]).withColumn("_street", street_number(F.col("usrn")))
+    return counts.join(known, "_street", "left_anti").select("usrn", "events", "permits")
 
 
 def promoter_activity_monthly(events: DataFrame) -> DataFrame:
