@@ -1,11 +1,13 @@
 """Month-by-month merge of events into a stored permit-state table.
 
 The state table holds one row per permit: its latest event (by event time, then event
-reference) and its distinct event count. A merge combines the stored rows with the month's
-per-permit summary by a full outer join on the permit reference, keeping the later event, so the
-result does not depend on merge order and re-merging a month changes nothing. Distinct counts
-stay exact under re-merges because each event reference belongs to one file month: the per
-(permit, month) counts live in their own table, partitioned by month and replaced per merge.
+reference), its distinct event count, and that count split by file month (`month_counts`, a
+map with one entry per month the permit appears in). A merge combines the stored rows with the
+month's per-permit summary by a full outer join on the permit reference: the later event wins
+and the month's entry of `month_counts` is replaced. Both steps are idempotent and independent
+of merge order, so the result does not depend on the order months arrive in and re-merging a
+month changes nothing. Distinct counts stay exact because each event reference belongs to one
+file month.
 
 Each merge writes a new snapshot folder (`version=N`) and then reads it, because a Parquet
 folder cannot be overwritten while the job reading it runs.
@@ -17,21 +19,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.latest import latest_struct
+from ..operators.latest import ORDER_REF, ORDER_TIME, latest_struct
 from ..schemas import EVENT_COLUMNS
-from ..sinks.tables import replace_partitions, replace_table
+from ..sinks.tables import replace_table
 from .works import PERMIT, scan_month
 
 PAYLOAD = [c for c in EVENT_COLUMNS if c != PERMIT]
 
 
 class PermitStateStore:
-    """Stored permit state under `root`: snapshots in `state/version=N`, counts in `month_counts`."""
+    """Stored permit state under `root`, as snapshots `state/version=N`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.counts_path = f"{self.root}/month_counts"
         self.version = self._latest_version()
 
     def _latest_version(self) -> int:
@@ -49,28 +50,32 @@ class PermitStateStore:
 
     def merge_month(self, events: DataFrame, year: int, month: int) -> DataFrame:
         """Merge one file month of `events` into the state; returns the new snapshot."""
-        month_events = scan_month(events, year, month).where(F.col(PERMIT).isNotNull())
-        incoming = month_events.groupBy(PERMIT).agg(
+        key = year * 100 + month
+        incoming = scan_month(events, year, month).where(F.col(PERMIT).isNotNull()).groupBy(PERMIT).agg(
             latest_struct(PAYLOAD).alias("_in"),
             F.count_distinct("event_reference").alias("_n"),
         )
-        replace_partitions(
-            incoming.select(PERMIT, F.col("_n").alias("events"), F.lit(year).alias("year"), F.lit(month).alias("month")),
-            self.counts_path, ["year", "month"],
-        )
-        counts = self.spark.read.parquet(self.counts_path).groupBy(PERMIT).agg(F.sum("events").alias("events"))
+        this_month = F.create_map(F.lit(key), F.col("_n"))
         old = self.current()
         if old is None:
-            merged = incoming.select(PERMIT, F.col("_in").alias("_best"))
+            merged = incoming.select(PERMIT, F.col("_in").alias("_best"), this_month.alias("month_counts"))
         else:
-            old_struct = F.struct(
-                *[F.col(c) for c in ("_order_time", "_order_ref")], *[F.col(c) for c in PAYLOAD]
+            prior = old.select(
+                PERMIT, F.struct(F.col(ORDER_TIME), F.col(ORDER_REF), *[F.col(c) for c in PAYLOAD]).alias("_old"),
+                F.col("month_counts").alias("_old_counts"),
+            )
+            joined = prior.join(incoming, PERMIT, "full_outer")
+            others = F.map_filter(F.coalesce(F.col("_old_counts"), F.create_map().cast("map<int,bigint>")),
+                                  lambda k, v: k != F.lit(key))
+            merged = joined.select(
+                PERMIT, F.greatest("_old", "_in").alias("_best"),
+                F.when(F.col("_in").isNull(), F.col("_old_counts"))
+                .otherwise(F.map_concat(others, this_month)).alias("month_counts"),
             )
-            prior = old.select(PERMIT, old_struct.alias("_old"))
-            joined = prior.join(incoming.select(PERMIT, "_in"), PERMIT, "full_outer")
-            merged = joined.select(PERMIT, F.greatest("_old", "_in").alias("_best"))
-        snapshot = merged.join(counts, PERMIT, "left").select(
-            PERMIT, "_best._order_time", "_best._order_ref", *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "events"
+        total = F.aggregate(F.map_values("month_counts"), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+        snapshot = merged.select(
+            PERMIT, f"_best.{ORDER_TIME}", f"_best.{ORDER_REF}",
+            *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "month_counts", total.alias("events"),
         )
         self.version += 1
         replace_table(snapshot, f"{self.root}/state/version={self.version}")
