@@ -69,3 +69,11 @@ def clock_column(clock=None) -> Column:
     if isinstance(clock, str):
         return F.lit(clock).cast("timestamp")
     return F.lit(clock).cast("timestamp")
+
+
+def stamp_processed(df, at=None, as_text: bool = False):
+    """Add the run clock: `date_processed` (timestamp), or for the register
+    `date_time_processed` as `yyyy-MM-dd HH:mm:ss` text."""
+    if as_text:
+        return df.withColumn("date_time_processed", F.date_format(clock_column(at), "yyyy-MM-dd HH:mm:ss"))
+    return df.withColumn("date_processed", clock_column(at))

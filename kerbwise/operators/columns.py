@@ -44,3 +44,12 @@ def stringify_with_nulls(df: DataFrame) -> DataFrame:
         s = c.cast("string")
         out.append(F.nullif(s, F.lit("nan")).alias(f.name))
     return df.select(*out)
+
+
+def union_months(frames) -> DataFrame:
+    """Stack monthly frames by column name (`UNION ALL`); a partitioned table makes this a scan."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -14,6 +14,13 @@ EXCLUDED_ONS_CODE = "E10000009"
 TRAFFIC_YEAR = 2023
 
 
+def filter_profile_scope(pairs: DataFrame) -> DataFrame:
+    """Drop Welsh unitaries and the excluded ONS code; NULL in either column drops the pair too."""
+    return pairs.where(
+        (F.col("account_type") != F.lit(EXCLUDED_ACCOUNT_TYPE)) & (F.col("ons_code") != F.lit(EXCLUDED_ONS_CODE))
+    )
+
+
 def authority_profile(register: DataFrame, authorities: DataFrame, road_lengths: DataFrame,
                       traffic_flows: DataFrame) -> DataFrame:
     """Identity, road lengths and traffic flows per (register authority, DfT authority) pair.
@@ -29,10 +36,8 @@ def authority_profile(register: DataFrame, authorities: DataFrame, road_lengths:
     auth = authorities.select(
         "id", "name", "region_id", "ita_id", "ons_code", name_match_key(F.col("name")).alias("_key")
     ).where(F.col("_key").isNotNull())
-    pairs = reg.join(sized_broadcast(auth), "_key", "inner").where(
-        (F.col("account_type") != F.lit(EXCLUDED_ACCOUNT_TYPE))
-        & (F.col("ons_code") != F.lit(EXCLUDED_ONS_CODE))
-    ).withColumn("_ons", strip_ws(F.col("ons_code")))
+    pairs = filter_profile_scope(reg.join(sized_broadcast(auth), "_key", "inner")).withColumn(
+        "_ons", strip_ws(F.col("ons_code")))
     lengths = road_lengths.select(
         strip_ws(F.col("ons_area_code")).alias("_ons"),
         *[F.col(c).cast("string").try_cast("double").alias(c) for c in ROAD_LENGTH_COLUMNS],

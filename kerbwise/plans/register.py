@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..functions.codes import nan_to_null, number_form
 from ..functions.scoring import promoter_sector
 from ..functions.text import apply_name_aliases, clean_authority_name, name_match_key
-from ..functions.times import clock_column
+from ..functions.times import stamp_processed
 from ..schemas import LICENCE_COLUMNS, REGISTER_SOURCE_COLUMNS
 
 
@@ -26,8 +26,7 @@ def load_organisations(raw: DataFrame, clock=None) -> DataFrame:
         if name == "account_name":
             c = apply_name_aliases(clean_authority_name(c))
         cols.append(c.alias(name))
-    stamp = F.date_format(clock_column(clock), "yyyy-MM-dd HH:mm:ss").alias("date_time_processed")
-    return raw.select(*cols, stamp)
+    return stamp_processed(raw.select(*cols), clock, as_text=True)
 
 
 def with_code_int(register: DataFrame, name: str = "swa_code_int") -> DataFrame:
@@ -96,15 +95,16 @@ def authority_match_report(register: DataFrame, authorities: DataFrame) -> DataF
     return candidates.join(keys, "_key", "left_anti").select("swa_code", "account_name", "account_type").distinct()
 
 
-def resolve_successor_codes(register: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_successor_codes(register: DataFrame, check_every: int = 4) -> DataFrame:
     """Follow each code's chain of successor codes (`swa_code_of_new_company`) to its end.
 
-    Distributed pointer jumping: every round joins each path end with its successor, so the work
-    is one equi-join per round over the (code, successor) edge table, never a whole chain in one
-    task. Each round records the codes visited so far; a path that meets a visited code is a
-    cycle. Rounds stop when no path can move; lineage is cut every few rounds.
+    Distributed path following: every round joins each path's current code with its successor,
+    so the work is one equi-join per round over the (code, successor) edge table, never a whole
+    chain in one task. Each path records the codes it visited; meeting a visited code marks a
+    cycle. Every round moves a path to an unvisited code or ends it, so the loop ends within as
+    many rounds as the longest chain; every `check_every` rounds lineage is cut with a
+    checkpoint and the loop stops once no path can move.
     """
-    spark = register.sparkSession
     codes = (
         with_code_int(register, "code")
         .select("code", number_form(nan_to_null(F.col("swa_code_of_new_company"))).alias("succ"))
@@ -123,7 +123,9 @@ def resolve_successor_codes(register: DataFrame, max_rounds: int = 64) -> DataFr
         F.lit(False).alias("done"),
     )
     e = edges.select(F.col("code").alias("at"), F.col("succ").alias("_next"))
-    for i in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
         moved = state.join(e, "at", "left")
         can_move = (~F.col("done")) & F.col("_next").isNotNull()
         hits_seen = F.array_contains(F.col("seen"), F.col("_next"))
@@ -135,7 +137,7 @@ def resolve_successor_codes(register: DataFrame, max_rounds: int = 64) -> DataFr
             (F.col("in_cycle") | (can_move & hits_seen)).alias("in_cycle"),
             (F.col("done") | ~can_move | hits_seen).alias("done"),
         )
-        if i % 4 == 3:
+        if rounds % check_every == 0:
             state = state.checkpoint()
             if state.where(~F.col("done")).isEmpty():
                 break

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import number_form
 from ..functions.scoring import SECTORS, promoter_sector
-from ..functions.times import clock_column
+from ..functions.times import stamp_processed
 from ..operators.broadcast import sized_broadcast
 from ..schemas import PERMIT_DETAIL_COLUMNS
 from .works import IMMEDIATE_CATEGORIES, NEW_CONNECTION, PERMIT
@@ -24,9 +24,19 @@ from .works import IMMEDIATE_CATEGORIES, NEW_CONNECTION, PERMIT
 LICENCE_ARGS = ("ofcom_licence", "ofgem_electricity_licence", "ofgem_gas_licence", "ofwat_licence")
 
 
+def filter_emergency(rows: DataFrame) -> DataFrame:
+    """Works whose category is exactly `Immediate - emergency` or `Immediate - urgent`."""
+    return rows.where(F.col("work_category").isin(*IMMEDIATE_CATEGORIES))
+
+
+def filter_new_connections(rows: DataFrame) -> DataFrame:
+    """Works whose activity is exactly `New service connection`."""
+    return rows.where(F.col("activity_type") == F.lit(NEW_CONNECTION))
+
+
 def street_permit_details(listed: DataFrame, clock=None) -> DataFrame:
     """Per-permit drill-down: one row per row of either list (enriched rows)."""
-    return listed.select(*PERMIT_DETAIL_COLUMNS[:-1], clock_column(clock).alias("date_processed"))
+    return stamp_processed(listed.select(*PERMIT_DETAIL_COLUMNS[:-1]), clock)
 
 
 def with_sectors(rows: DataFrame, register: DataFrame) -> DataFrame:
@@ -72,14 +82,14 @@ def collaboration_overview(listed: DataFrame, register: DataFrame) -> DataFrame:
 
 def emergency_overview(listed: DataFrame, register: DataFrame) -> DataFrame:
     """Immediate (emergency or urgent) permits by authority, sector and category."""
-    rows = with_sectors(listed.where(F.col("work_category").isin(*IMMEDIATE_CATEGORIES)), register)
+    rows = with_sectors(filter_emergency(listed), register)
     keys = ["highway_authority", "sector", "work_category"]
     return sort_report(distinct_permit_counts(rows, keys), keys)
 
 
 def new_connections_overview(listed: DataFrame, register: DataFrame) -> DataFrame:
     """New service connections by authority, promoter, sector and activity."""
-    rows = with_sectors(listed.where(F.col("activity_type") == F.lit(NEW_CONNECTION)), register)
+    rows = with_sectors(filter_new_connections(listed), register)
     keys = ["highway_authority", "promoter_organisation", "sector", "activity_type"]
     return sort_report(distinct_permit_counts(rows, keys), keys)
 

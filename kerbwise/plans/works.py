@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,36 @@ def is_in_progress() -> Column:
     return F.col("work_status_ref") == F.lit("in_progress")
 
 
+def completed_events(events: DataFrame) -> DataFrame:
+    """Completed `WORK_STOP` events (exact text), with the 22 work-list columns."""
+    return events.where(is_completed_stop()).select(*WORK_LIST_EVENT_COLUMNS)
+
+
+def in_progress_events(events: DataFrame) -> DataFrame:
+    """In-progress events of any type, with the 22 work-list columns."""
+    return events.where(is_in_progress()).select(*WORK_LIST_EVENT_COLUMNS)
+
+
+def exclude_completed(open_events: DataFrame, done_events: DataFrame, same_authority: bool = False,
+                      null_aware: bool = False) -> DataFrame:
+    """Drop open events whose permit has a completion (under the same authority if asked).
+
+    A shuffle anti join on the permit reference (and authority); NULL references never exclude.
+    With `null_aware` the exact `NOT IN` rule applies instead: one NULL completed reference
+    empties the result, and a NULL open reference survives only when there are no completions.
+    The two whole-set facts are scalar subqueries, evaluated once.
+    """
+    keys = [PERMIT, "highway_authority"] if same_authority else [PERMIT]
+    done = done_events.select(*keys)
+    known = done.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
+    kept = open_events.join(known, keys, "left_anti")
+    if not null_aware:
+        return kept
+    any_null = done.select(F.coalesce(F.max(F.col(PERMIT).isNull().cast("int")), F.lit(0))).scalar()
+    done_rows = done.select(F.count(F.lit(1))).scalar()
+    return kept.where((any_null == 0) & (F.col(PERMIT).isNotNull() | (done_rows == 0)))
+
+
 def scan_month(events: DataFrame, year: int, month: int) -> DataFrame:
     """Events of one file month (a partition filter on a partitioned event table)."""
     return events.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
