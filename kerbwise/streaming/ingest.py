@@ -4,7 +4,9 @@ The landing folder is read as a `binaryFile` stream: the stream's checkpoint rec
 archives were processed, so each run (`trigger(availableNow=True)`) loads only archives that
 landed since the last run and then stops. Every micro-batch unzips its archives on executors and
 replaces the month partitions they carry (`plans.loads.load_event_documents`), so an archive
-that lands again replaces its month instead of adding rows.
+that lands again replaces its month instead of adding rows. The stream remembers files by path,
+so a re-delivered archive must land under a new path (for example a dated landing folder); its
+month still comes from the last two path components, `YYYY/MM.zip`.
 """
 
 from __future__ import annotations

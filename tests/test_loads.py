@@ -136,6 +136,10 @@ def test_ingest_resumes_from_checkpoint(spark, tmp_path):
     assert sorted(r.event_reference for r in second.collect()) == [1, 2, 3]
     # nothing new: a third run changes nothing
     assert jobs.ingest_new_archives(spark, landing, store, ckpt).count() == 3
+    # July delivered again (under a new landing folder) replaces July instead of adding rows
+    _write_zip(f"{landing}/redelivered/2025/07.zip", [("a.json", _doc(1, "P1")), ("z.json", _doc(7, "P7"))])
+    again = jobs.ingest_new_archives(spark, landing, store, ckpt)
+    assert sorted(r.event_reference for r in again.collect()) == [1, 3, 7]
 
 
 def _split_events(spark, folder, events):
