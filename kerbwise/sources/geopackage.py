@@ -91,3 +91,31 @@ def read_geopackage(spark: SparkSession, paths: str | list[str], attributes: T.S
     out_schema = T.StructType(fields + [T.StructField("geometry", T.StringType()), T.StructField("_error", T.StringType())])
     feats = files.select("path", "content").mapInArrow(_features(fields, layer), out_schema)
     return feats.repartition(spark.sparkContext.defaultParallelism)
+
+
+def geometry_to_wkt(df: DataFrame, col: str = "geometry", error_col: str = "_error") -> DataFrame:
+    """Replace a binary GeoPackage geometry column by its WKT text, in Arrow batches on executors.
+
+    A geometry that fails to convert keeps its row with NULL geometry and a message in
+    `error_col`; NULL stays NULL without an error.
+    """
+    fields = []
+    for f in df.schema.fields:
+        fields.append(T.StructField(f.name, T.StringType()) if f.name == col else f)
+    out_schema = T.StructType(fields + [T.StructField(error_col, T.StringType())])
+    names = df.columns
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, errors = [], []
+            for blob in batch.column(col).to_pylist():
+                try:
+                    texts.append(gpkg_to_wkt(blob))
+                    errors.append(None)
+                except (GeometryError, IndexError) as exc:
+                    texts.append(None)
+                    errors.append(f"geometry conversion failed: {exc}")
+            arrays = [pa.array(texts, pa.string()) if n == col else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(arrays + [pa.array(errors, pa.string())], names=names + [error_col])
+
+    return df.mapInArrow(convert, out_schema)

@@ -190,3 +190,12 @@ def test_upsert_state_order_free_and_idempotent(spark, tmp_path):
     expected = {r.permit_reference_number: (r.event_reference, r.events)
                 for r in ev.permit_current_state(events).collect()}
     assert got == expected == {"U1": (1, 2), "U2": (3, 1)}
+
+
+def test_geometry_to_wkt_keeps_failed_rows(spark):
+    from kerbwise.sources.geopackage import geometry_to_wkt
+
+    rows = [(1, bytearray(_line_blob([(0.0, 0.0), (2.5, 1.0)]))), (2, bytearray(b"GP\x00\x01junk")), (3, None)]
+    df = spark.createDataFrame(rows, "usrn long, geometry binary")
+    got = {r.usrn: (r.geometry, r._error is not None) for r in geometry_to_wkt(df).collect()}
+    assert got == {1: ("MULTILINESTRING ((0 0, 2.5 1))", False), 2: (None, True), 3: (None, False)}
