@@ -75,13 +75,23 @@ def typed_events(events: DataFrame) -> DataFrame:
     return events.select(*[typed(n) for n in EVENT_COLUMNS])
 
 
+def distinct_events_per_permit(events: DataFrame) -> DataFrame:
+    """Distinct event references per non-NULL permit, from the two narrow key columns only."""
+    return events.where(F.col(PERMIT).isNotNull()).select(PERMIT, "event_reference").groupBy(PERMIT).agg(
+        F.count_distinct("event_reference").alias("events")
+    )
+
+
 def permit_current_state(events: DataFrame) -> DataFrame:
-    """Per permit: its latest event over all months (all 48 columns) and its distinct event count."""
+    """Per permit: its latest event over all months (all 48 columns) and its distinct event count.
+
+    The wide latest row is one map-side-combined aggregation (a single shuffle of full rows);
+    the distinct count runs on the narrow (permit, reference) pairs and is joined on the permit.
+    """
     payload = [c for c in EVENT_COLUMNS if c != PERMIT]
-    agg = events.where(F.col(PERMIT).isNotNull()).groupBy(PERMIT).agg(
-        latest_struct(payload).alias("_latest"), F.count_distinct("event_reference").alias("events")
-    )
-    return agg.select(*[F.col(PERMIT) if c == PERMIT else F.col(f"_latest.{c}").alias(c) for c in EVENT_COLUMNS], "events")
+    latest = events.where(F.col(PERMIT).isNotNull()).groupBy(PERMIT).agg(latest_struct(payload).alias("_latest"))
+    rows = latest.select(*[F.col(PERMIT) if c == PERMIT else F.col(f"_latest.{c}").alias(c) for c in EVENT_COLUMNS])
+    return rows.join(distinct_events_per_permit(events), PERMIT).select(*EVENT_COLUMNS, "events")
 
 
 def permit_lifecycle(events: DataFrame) -> DataFrame:
