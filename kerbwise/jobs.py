@@ -388,11 +388,13 @@ def street_repeat_excavations(spark, root) -> DataFrame:
 
 
 def collaboration_opportunities(spark, root) -> DataFrame:
-    return tm.collaboration_opportunities(ev.permit_current_state(Tables(spark, root).permit_events))
+    state = ev.permit_latest_fields(Tables(spark, root).permit_events, tm.PROPOSED_PERIOD_FIELDS)
+    return tm.collaboration_opportunities(state)
 
 
 def concurrent_works_peak(spark, root) -> DataFrame:
-    return tm.concurrent_works_peak(ev.permit_current_state(Tables(spark, root).permit_events))
+    state = ev.permit_latest_fields(Tables(spark, root).permit_events, tm.ACTUAL_PERIOD_FIELDS)
+    return tm.concurrent_works_peak(state)
 
 
 # --- landed documents and loads ----------------------------------------------------------------

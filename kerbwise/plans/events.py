@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import number_form, street_number
 from ..functions.times import iso_date, iso_timestamp
 from ..operators.broadcast import sized_broadcast
-from ..operators.latest import latest_struct
+from ..operators.latest import latest_per_key, latest_struct
 from ..schemas import EVENT_COLUMNS
 from .works import NEW_CONNECTION, PERMIT, is_completed_stop
 
@@ -94,6 +94,12 @@ def permit_current_state(events: DataFrame) -> DataFrame:
     return rows.join(distinct_events_per_permit(events), PERMIT).select(*EVENT_COLUMNS, "events")
 
 
+def permit_latest_fields(events: DataFrame, columns) -> DataFrame:
+    """Per non-NULL permit: the given columns of its latest event (the same choice as
+    `permit_current_state`, carrying only what the caller needs through the shuffle)."""
+    return latest_per_key(events.where(F.col(PERMIT).isNotNull()), [PERMIT], list(columns))
+
+
 def permit_lifecycle(events: DataFrame) -> DataFrame:
     """Per permit: first and last event time, events, months touched, started, completed, final status."""
     ts = iso_timestamp(F.col("event_time"))

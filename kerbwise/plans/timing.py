@@ -17,6 +17,9 @@ from ..operators.latest import latest_per_key
 from .works import PERMIT, is_completed_stop
 
 DAY_MICROS = 86_400_000_000
+# Fields of a permit's latest event that the street-interaction analyses read.
+PROPOSED_PERIOD_FIELDS = ("usrn", "promoter_swa_code", "proposed_start_date", "proposed_end_date")
+ACTUAL_PERIOD_FIELDS = ("usrn", "actual_start_date_time", "actual_end_date_time")
 REPEAT_WINDOW_DAYS = 90
 
 
@@ -142,7 +145,8 @@ def _proposed_periods(state: DataFrame) -> DataFrame:
 def collaboration_opportunities(state: DataFrame, bucket_days: int = 7) -> DataFrame:
     """Pairs of permits on one street, different promoters, whose proposed periods share a day.
 
-    `state` is `permit_current_state`. Each period is listed under every `bucket_days` bucket it
+    `state` holds each permit's latest event (`permit_current_state`, or just the
+    `PROPOSED_PERIOD_FIELDS` of it). Each period is listed under every `bucket_days` bucket it
     touches; pairs are joined on (street, bucket) and kept only in the bucket holding the first
     shared day, so each pair is produced once and candidate pairs are limited to permits active
     in the same week on the same street.
