@@ -169,7 +169,7 @@ def listed_rows(lists: DataFrame, which: tuple[str, ...] = ("in_progress", "comp
         F.when(F.col(w).isNotNull(), F.struct(F.lit(w).alias("list"), F.col(w).alias("e"))) for w in which
     ])
     rows = lists.select(*by, F.inline(F.filter(tagged, lambda x: x.isNotNull())))
-    return rows.select(*by, "list", *[F.col(f"e.{c}").alias(c) for c in WORK_LIST_EVENT_COLUMNS])
+    return rows.select(*by, "list", "e.*")
 
 
 def history_lists(events: DataFrame, region: str = "england") -> DataFrame:
@@ -227,14 +227,22 @@ class MonthlyWorks:
         self.year, self.month, self.region, self.clock = year, month, region, clock
         month_events = filter_region(scan_month(events, year, month), region)
         self.lists = permit_lists(month_events, same_authority_exclusion=(region == "london"))
+        self._frames: dict[tuple, DataFrame] = {}
 
     def plain(self, which: tuple[str, ...] = ("in_progress", "completed")) -> DataFrame:
         """Unenriched event rows of the chosen lists (with the `list` column)."""
-        return listed_rows(self.lists, which)
+        key = ("plain", which)
+        if key not in self._frames:
+            self._frames[key] = listed_rows(self.lists, which)
+        return self._frames[key]
 
     def enriched(self, which: tuple[str, ...] = ("in_progress", "completed")) -> DataFrame:
         """Enriched rows of the chosen lists, with the `list` column first."""
-        return enrich(self.plain(which), self.dims.street_dim, self.dims.licences, self.clock, keep=("list",))
+        key = ("enriched", which)
+        if key not in self._frames:
+            self._frames[key] = enrich(self.plain(which), self.dims.street_dim, self.dims.licences,
+                                       self.clock, keep=("list",))
+        return self._frames[key]
 
     def completed(self) -> DataFrame:
         return self.enriched(("completed",)).select(*WORK_LIST_COLUMNS)
