@@ -95,55 +95,54 @@ def authority_match_report(register: DataFrame, authorities: DataFrame) -> DataF
     return candidates.join(keys, "_key", "left_anti").select("swa_code", "account_name", "account_type").distinct()
 
 
-def resolve_successor_codes(register: DataFrame, check_every: int = 4) -> DataFrame:
+def resolve_successor_codes(register: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Follow each code's chain of successor codes (`swa_code_of_new_company`) to its end.
 
-    Distributed path following: every round joins each path's current code with its successor,
-    so the work is one equi-join per round over the (code, successor) edge table, never a whole
-    chain in one task. Each path records the codes it visited; meeting a visited code marks a
-    cycle. Every round moves a path to an unvisited code or ends it, so the loop ends within as
-    many rounds as the longest chain; every `check_every` rounds lineage is cut with a
-    checkpoint and the loop stops once no path can move.
+    Pointer doubling over the (code, successor) graph: every node holds a pointer and the
+    number of moves it stands for; each round joins the node table with itself on the pointer,
+    so the jump length doubles and about log2(nodes) rounds resolve every chain, each round one
+    equi-join (no chain is walked inside one task). A code whose chain ends at a code without
+    successor is resolved; a code still short of such an end after 2^rounds >= nodes moves is
+    on, or leads into, a cycle. Lineage is cut with a checkpoint every few rounds.
     """
     codes = (
         with_code_int(register, "code")
         .select("code", number_form(nan_to_null(F.col("swa_code_of_new_company"))).alias("succ"))
         .where(F.col("code").isNotNull())
     )
-    # The smallest successor of each code (codes without one have none).
+    starts = codes.select("code").distinct()
+    # The smallest successor of each code; codes only named as successors join as chain ends.
     edges = codes.groupBy("code").agg(F.min("succ").alias("succ"))
-    edges = edges.where(F.col("succ").isNotNull())
-    starts = codes.select(F.col("code").alias("swa_code_int")).distinct()
-    state = starts.select(
-        "swa_code_int",
-        F.col("swa_code_int").alias("at"),
-        F.lit(0).alias("steps"),
-        F.array(F.col("swa_code_int")).alias("seen"),
-        F.lit(False).alias("in_cycle"),
-        F.lit(False).alias("done"),
+    ends = edges.where(F.col("succ").isNotNull()).select(F.col("succ").alias("code")).distinct()
+    nodes = edges.join(ends, "code", "full_outer")
+    state = nodes.select(
+        "code",
+        F.coalesce(F.col("succ"), F.col("code")).alias("ptr"),
+        F.when(F.col("succ").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
+        F.col("succ").isNull().alias("at_end"),   # this node is a chain end
+        F.col("succ").isNull().alias("done"),     # its pointer is a chain end
     )
-    e = edges.select(F.col("code").alias("at"), F.col("succ").alias("_next"))
-    rounds = 0
-    while True:
-        rounds += 1
-        moved = state.join(e, "at", "left")
-        can_move = (~F.col("done")) & F.col("_next").isNotNull()
-        hits_seen = F.array_contains(F.col("seen"), F.col("_next"))
-        state = moved.select(
-            "swa_code_int",
-            F.when(can_move & ~hits_seen, F.col("_next")).otherwise(F.col("at")).alias("at"),
-            F.when(can_move & ~hits_seen, F.col("steps") + 1).otherwise(F.col("steps")).alias("steps"),
-            F.when(can_move & ~hits_seen, F.array_append(F.col("seen"), F.col("_next"))).otherwise(F.col("seen")).alias("seen"),
-            (F.col("in_cycle") | (can_move & hits_seen)).alias("in_cycle"),
-            (F.col("done") | ~can_move | hits_seen).alias("done"),
+    state = state.checkpoint()
+    total = state.count()
+    rounds, reach = 0, 1
+    while reach < total and not state.where(~F.col("done")).isEmpty():
+        hop = state.select(F.col("code").alias("ptr"), F.col("ptr").alias("_ptr"),
+                           F.col("dist").alias("_dist"), F.col("done").alias("_done"))
+        state = state.join(hop, "ptr", "left").select(
+            "code",
+            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr")).alias("ptr"),
+            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_dist")).alias("dist"),
+            "at_end",
+            (F.col("done") | F.col("_done")).alias("done"),
         )
-        if rounds % check_every == 0:
+        rounds += 1
+        reach *= 2
+        if rounds % checkpoint_every == 0:
             state = state.checkpoint()
-            if state.where(~F.col("done")).isEmpty():
-                break
-    return state.select(
-        F.col("swa_code_int").cast(T.IntegerType()),
-        F.when(~F.col("in_cycle"), F.col("at")).cast(T.IntegerType()).alias("final_code"),
-        F.when(~F.col("in_cycle"), F.col("steps")).cast(T.IntegerType()).alias("steps"),
-        F.col("in_cycle"),
+    resolved = starts.join(state, "code", "left")
+    return resolved.select(
+        F.col("code").cast(T.IntegerType()).alias("swa_code_int"),
+        F.when(F.col("done"), F.col("ptr")).cast(T.IntegerType()).alias("final_code"),
+        F.when(F.col("done"), F.col("dist")).cast(T.IntegerType()).alias("steps"),
+        (~F.col("done")).alias("in_cycle"),
     )

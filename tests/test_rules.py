@@ -157,3 +157,21 @@ def test_weighting_joins_code_as_text_and_zero_length(spark, tmp_path):
                           traffic_flows=[flows("E1", 100.0), flows("E2", 100.0)])
     rows = jobs.impact_scores_england(spark, folder).collect()
     assert len(rows) == 2 and all(r.weighted_impact_level is None for r in rows)
+
+
+def test_successor_chains_and_cycles(spark, tmp_path):
+    from kerbwise.plans.register import resolve_successor_codes
+
+    # made-up register codes: 1 -> 2 -> 3 (3 not registered), 4 -> 4, 5 <-> 6, 7 -> 5, 8 alone,
+    # 9 listed twice with successors 1 and 2 (the smaller wins)
+    pairs = [("1", "2"), ("2", "0003"), ("4", "4.0"), ("5", "6"), ("6", "5"), ("7", "5"), ("8", "nan"),
+             ("9", "2"), ("9", "1"), ("x", "1")]
+    rows = [{"swa_code": a, "swa_code_of_new_company": b} for a, b in pairs]
+    from .builders import write_tables
+    folder = write_tables(spark, str(tmp_path / "t"), organisations=rows)
+    reg = spark.read.parquet(f"{folder}/organisations.parquet")
+    got = {r.swa_code_int: (r.final_code, r.steps, r.in_cycle) for r in resolve_successor_codes(reg).collect()}
+    assert got == {
+        1: (3, 2, False), 2: (3, 1, False), 4: (None, None, True), 5: (None, None, True),
+        6: (None, None, True), 7: (None, None, True), 8: (8, 0, False), 9: (3, 3, False),
+    }
