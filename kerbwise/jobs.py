@@ -3,8 +3,10 @@
 Every job reads the stored Parquet tables under `root` (see `sources.tables.Tables`) and returns
 a DataFrame. Reporting jobs take the reporting month (default June 2025) and a run clock; the
 default clock is the scheduled run time of the month (midnight UTC on the first day of the next
-month), so rebuilding a month gives identical tables. Writing and ordering of writes is the job
-of `monthly_run`.
+month), so rebuilding a month gives identical tables. Report jobs only compute; `monthly_run`
+stores every report in order (archive before replacing scores). Jobs whose purpose is a write
+(loaders, archive, permit state, streams) write under a `store` folder, by default a fresh folder
+under the session's shared checkpoint folder, and return what they stored.
 """
 
 from __future__ import annotations

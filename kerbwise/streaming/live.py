@@ -31,7 +31,11 @@ STATE_BUCKETS = 64
 
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of permit events from Parquet files arriving in `folder`."""
+    """A stream of permit events from Parquet files arriving in `folder`.
+
+    For an event table stored as one folder (for example partitioned by `year=/month=`) pass
+    that folder; `file_glob` selects one table's file inside a folder of several tables.
+    """
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
