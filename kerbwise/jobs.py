@@ -339,8 +339,17 @@ def dedupe_permit_events(spark, root) -> DataFrame:
     return ev.dedupe_permit_events(Tables(spark, root).permit_events)
 
 
-def validate_permit_events(spark, root) -> DataFrame:
-    return ev.validate_permit_events(Tables(spark, root).permit_events)
+def validate_permit_events(spark, root, store: str | None = None) -> DataFrame:
+    """Event rows with problems. With `store`, problem rows are written to the quarantine
+    table and the other rows, unchanged, to the validated event table (both by file month)."""
+    events = Tables(spark, root).permit_events
+    if store is None:
+        return ev.validate_permit_events(events)
+    paths = ld.StorePaths(store)
+    valid, problems = ev.split_valid_events(events)
+    replace_partitions(problems, paths.event_problems, ["year", "month"])
+    replace_partitions(valid, paths.valid_events, ["year", "month"])
+    return spark.read.parquet(paths.event_problems).select("event_reference", "year", "month", "problems")
 
 
 def typed_permit_events(spark, root) -> DataFrame:
@@ -500,6 +509,8 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
         latest = events.agg(F.max(F.col("year") * 100 + F.col("month"))).first()[0]
         year, month = divmod(int(latest), 100)
     r = Run(spark, root, year, month, events=events)
+    month_events = wk.scan_month(events, year, month)
+    replace_partitions(ev.validate_permit_events(month_events), paths.event_problems, ["year", "month"])
     replace_table(r.register, paths.register)
     lists = r.lists()
     for name, df in lists.items():

@@ -23,8 +23,6 @@ from ..functions.times import clock_column
 from ..operators.broadcast import sized_broadcast
 from ..operators.latest import latest_per_key, latest_struct
 from ..schemas import LICENCE_COLUMNS, WORK_LIST_COLUMNS, WORK_LIST_EVENT_COLUMNS
-from .register import licences_by_code, load_organisations
-from .streets import street_dimension
 
 DEFAULT_YEAR = 2025
 DEFAULT_MONTH = 6
@@ -207,12 +205,6 @@ class Dimensions:
     licences: DataFrame      # one row per code number
     street_dim: DataFrame    # one row per street number
 
-    @classmethod
-    def build(cls, streets: DataFrame, property_links: DataFrame, organisations_raw: DataFrame,
-              clock=None) -> "Dimensions":
-        register = load_organisations(organisations_raw, clock)
-        return cls(register, licences_by_code(register), street_dimension(streets, property_links))
-
 
 class MonthlyWorks:
     """The work lists of one reporting month and region.

@@ -113,3 +113,15 @@ def test_permit_lifecycle_consistent_with_state(spark):
         assert life[k].events == s.events
         assert life[k].final_status == s.work_status_ref
         assert life[k].months >= 1 and not math.isnan(life[k].events)
+
+
+def test_validation_quarantines_and_passes_the_rest(spark, tmp_path):
+    root = data_dir("odd")
+    store = str(tmp_path / "store")
+    problems = jobs.validate_permit_events(spark, root, store=store)
+    valid = spark.read.parquet(f"{store}/valid_events")
+    events = Tables(spark, root).permit_events
+    flagged = {r.event_reference for r in problems.collect()}
+    assert flagged and flagged == {r.event_reference for r in jobs.validate_permit_events(spark, root).collect()}
+    assert valid.count() + events.where(F.col("event_reference").isin(list(flagged))).count() == events.count()
+    assert valid.where(F.col("event_reference").isin(list(flagged))).count() == 0
