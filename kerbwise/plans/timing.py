@@ -172,13 +172,15 @@ def collaboration_opportunities(state: DataFrame, bucket_days: int = 7) -> DataF
     )
 
 
-def concurrent_works_peak(state: DataFrame, bucket_days: int = 30) -> DataFrame:
+def concurrent_works_peak(state: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Per street: works, the largest number of simultaneously active works, and when it first occurred.
 
     Intervals are [actual start, actual end). Start and end points are counted as +1/−1 changes;
     at equal instants ends apply before starts. Running counts are a two-level prefix sum: per
     (street, bucket) totals give each bucket's starting level, and a window within each
-    (street, bucket) adds the local running sum, so no task holds a whole busy street.
+    (street, bucket) adds the local running sum, so no task holds a whole busy street. With
+    one-day buckets a task holds at most one street-day of changes, and the per-street offset
+    window sees one row per day with changes.
     """
     iv = state.select(
         street_number(F.col("usrn")).alias("usrn"),
