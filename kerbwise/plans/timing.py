@@ -2,8 +2,9 @@
 
 The street-level analyses split each street's timeline into time buckets so that a very busy
 street is spread over many tasks instead of one: concurrency peaks are a two-level prefix sum
-(per bucket totals, then running counts within a bucket), overlapping periods are an
-equi-join on (street, week), and repeat excavations look back one 90-day bucket.
+(per-day totals, then running counts within a day), repeat excavations answer within a day and
+from a per-street prefix of each day's best two completions, and overlapping periods are an
+equi-join on (street, week).
 """
 
 from __future__ import annotations
@@ -84,46 +85,73 @@ def _completions(events: DataFrame) -> DataFrame:
     ).where(F.col("usrn").isNotNull() & F.col("promoter").isNotNull() & F.col("completed_at").isNotNull())
 
 
+def _other_promoter_positions(rows: DataFrame, part: list[str], pos: str, run: str, prev_other: str) -> DataFrame:
+    """Number rows best-last (time ascending, then permit descending) within `part`, and give each
+    row the position just before its run of equal promoters (0 when none)."""
+    order = Window.partitionBy(*part).orderBy(F.col("t").asc(), F.col(PERMIT).desc())
+    rows = rows.withColumn(pos, F.row_number().over(order))
+    changed = F.coalesce(F.lag("promoter").over(order) != F.col("promoter"), F.lit(True))
+    rows = rows.withColumn(run, F.sum(changed.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.withColumn(prev_other, F.min(pos).over(Window.partitionBy(*part, run)) - 1)
+
+
 def street_repeat_excavations(events: DataFrame) -> DataFrame:
     """Completions preceded, within 90 days on the same street, by another promoter's completion.
 
-    Completions are bucketed by 90-day period; each is a target in its own bucket and a
-    candidate there and in the next bucket, so every window partition spans at most 180 days of
-    one street. Within a partition, candidates are numbered best-last (time ascending, then
-    permit reference descending). For a target, the best strictly earlier candidate sits at the
-    position just before its own time group; if that candidate shares the target's promoter,
-    the answer is the position just before that candidate's run of equal promoters. Both
-    positions come from window functions, and the answers are fetched by an equi-join on
-    (street, bucket, position): no pairs are formed.
-    """
-    c = _completions(events).withColumn("t", F.unix_micros("completed_at"))
-    c = c.withColumn("bucket", F.floor(F.col("t") / F.lit(REPEAT_WINDOW_DAYS * DAY_MICROS)).cast("long"))
-    own = c.withColumn("target", F.lit(True))
-    carried = c.withColumn("bucket", F.col("bucket") + 1).withColumn("target", F.lit(False))
-    rows = own.unionByName(carried).select("usrn", "bucket", PERMIT, "promoter", "t", "target")
+    The answer for a completion is the best (latest, then smallest permit) strictly earlier
+    completion whose promoter differs. Candidates are numbered best-last; for a target, the
+    best earlier candidate sits just before the target's own time group, and if it shares the
+    target's promoter the answer is the position just before that candidate's run of equal
+    promoters. This runs in two levels so that no task holds more than one street-day:
 
-    part = ["usrn", "bucket"]
-    order = Window.partitionBy(*part).orderBy(F.col("t").asc(), F.col(PERMIT).desc())
-    rows = rows.withColumn("pos", F.row_number().over(order))
-    changed = F.coalesce(F.lag("promoter").over(order) != F.col("promoter"), F.lit(True))
-    rows = rows.withColumn("run", F.sum(changed.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.withColumn("prev_other", F.min("pos").over(Window.partitionBy(*part, "run")) - 1)
-    rows = rows.withColumn("before", F.min("pos").over(Window.partitionBy(*part, "t")) - 1)
+    - same day: positions inside (street, day) partitions;
+    - earlier days: each street-day keeps only its best two completions of distinct promoters
+      (enough to answer any promoter), and a per-street window over those few rows gives, for
+      every day, the best two distinct-promoter completions of all earlier days.
 
-    at = rows.select(*part, F.col("pos").alias("_k"), F.col("promoter").alias("_k_promoter"),
+    Answers are fetched by equi-joins on positions; no pairs are formed. A same-day answer is
+    always later than an earlier-day one, so it wins; the 90-day limit is checked last.
+    """
+    c = _completions(events).withColumn("t", F.unix_micros("completed_at"))
+    c = c.withColumn("day", F.floor(F.col("t") / F.lit(DAY_MICROS)).cast("long")).select(
+        "usrn", "day", PERMIT, "promoter", "t")
+    day_part = ["usrn", "day"]
+    rows = _other_promoter_positions(c, day_part, "pos", "run", "prev_other")
+    rows = rows.withColumn("before", F.min("pos").over(Window.partitionBy(*day_part, "t")) - 1)
+    day = Window.partitionBy(*day_part)
+    rows = rows.withColumn("_last", F.max("pos").over(day))
+    rows = rows.withColumn("_last_prev_other", F.max(F.when(F.col("pos") == F.col("_last"), F.col("prev_other"))).over(day))
+
+    # same-day answers
+    at = rows.select(*day_part, F.col("pos").alias("_k"), F.col("promoter").alias("_k_promoter"),
                      F.col("prev_other").alias("_k_prev_other"))
-    targets = rows.where(F.col("target") & (F.col("before") >= 1)).select(
-        *part, PERMIT, "t", "promoter", F.col("before").alias("_k")
-    ).join(at, [*part, "_k"]).select(
-        *part, PERMIT, "t",
-        F.when(F.col("_k_promoter") != F.col("promoter"), F.col("_k")).otherwise(F.col("_k_prev_other")).alias("_answer"),
-    ).where(F.col("_answer") >= 1)
-    found = rows.select(*part, F.col("pos").alias("_answer"), F.col(PERMIT).alias("previous_permit"),
-                        F.col("t").alias("_prev_t"))
-    pairs = targets.join(found, [*part, "_answer"]).where(
-        F.col("t") - F.col("_prev_t") <= F.lit(REPEAT_WINDOW_DAYS * DAY_MICROS)
+    same = rows.where(F.col("before") >= 1).select(*day_part, PERMIT, "promoter", F.col("before").alias("_k")).join(
+        at, [*day_part, "_k"]
+    ).select(*day_part, PERMIT,
+             F.when(F.col("_k_promoter") != F.col("promoter"), F.col("_k")).otherwise(F.col("_k_prev_other")).alias("pos"))
+    found = rows.select(*day_part, "pos", F.col(PERMIT).alias("_same_permit"), F.col("t").alias("_same_t"))
+    same = same.where(F.col("pos") >= 1).join(found, [*day_part, "pos"]).select(*day_part, PERMIT, "_same_permit", "_same_t")
+
+    # earlier days: best two distinct-promoter completions per street-day, prefixed per street
+    cand = rows.where((F.col("pos") == F.col("_last")) | (F.col("pos") == F.col("_last_prev_other"))).select(
+        "usrn", "day", PERMIT, "promoter", "t")
+    cand = _other_promoter_positions(cand, ["usrn"], "cpos", "crun", "cprev_other")
+    first_of_day = cand.groupBy("usrn", "day").agg((F.min("cpos") - 1).alias("_k"))
+    cat = cand.select("usrn", F.col("cpos").alias("_k"), F.col(PERMIT).alias("_b1_permit"), F.col("t").alias("_b1_t"),
+                      F.col("promoter").alias("_b1_promoter"), F.col("cprev_other").alias("_b2_pos"))
+    second = cand.select("usrn", F.col("cpos").alias("_b2_pos"), F.col(PERMIT).alias("_b2_permit"), F.col("t").alias("_b2_t"))
+    prefix = first_of_day.where(F.col("_k") >= 1).join(cat, ["usrn", "_k"]).join(second, ["usrn", "_b2_pos"], "left")
+
+    targets = c.join(same, [*day_part, PERMIT], "left").join(prefix.drop("_k", "_b2_pos"), day_part, "left")
+    earlier_permit = F.when(F.col("_b1_promoter") != F.col("promoter"), F.col("_b1_permit")).otherwise(F.col("_b2_permit"))
+    earlier_t = F.when(F.col("_b1_promoter") != F.col("promoter"), F.col("_b1_t")).otherwise(F.col("_b2_t"))
+    answer = targets.select(
+        "usrn", PERMIT, "t",
+        F.coalesce(F.col("_same_permit"), earlier_permit).alias("previous_permit"),
+        F.coalesce(F.col("_same_t"), earlier_t).alias("_prev_t"),
     )
-    return pairs.select(
+    answer = answer.where(F.col("_prev_t").isNotNull() & (F.col("t") - F.col("_prev_t") <= F.lit(REPEAT_WINDOW_DAYS * DAY_MICROS)))
+    return answer.select(
         "usrn", PERMIT, F.timestamp_micros("t").alias("completed_at"), "previous_permit",
         ((F.col("t") - F.col("_prev_t")) / F.lit(float(DAY_MICROS))).alias("days_since"),
     )

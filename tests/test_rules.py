@@ -175,3 +175,42 @@ def test_successor_chains_and_cycles(spark, tmp_path):
         1: (3, 2, False), 2: (3, 1, False), 4: (None, None, True), 5: (None, None, True),
         6: (None, None, True), 7: (None, None, True), 8: (8, 0, False), 9: (3, 3, False),
     }
+
+
+def test_repeat_excavations_match_brute_force(spark, tmp_path):
+    import random
+
+    rng = random.Random(7)
+    day = 86_400
+    base = dt.datetime(2025, 1, 1)
+    evs, comps = [], []
+    for i in range(400):
+        street = rng.choice(["1", "2", "3"])
+        promoter = rng.choice(["10", "20", "30"])
+        # coarse times so that equal instants, same-day and 90-day boundaries all occur
+        when = base + dt.timedelta(seconds=rng.choice([0, 3600, 7200]) + day * rng.choice(range(0, 200, 3)))
+        if rng.random() < 0.05:
+            when = base + dt.timedelta(days=90)
+        ts = when.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        permit = f"R{i:04d}"
+        evs.append(event(event_reference=i, permit_reference_number=permit, event_type="WORK_STOP",
+                         work_status_ref="completed", usrn=street, promoter_swa_code=promoter, event_time=ts))
+        comps.append((int(street), permit, int(promoter), when))
+    folder = write_tables(spark, str(tmp_path / "t"), events=evs)
+    got = {r.permit_reference_number: (r.previous_permit, round(r.days_since, 9))
+           for r in jobs.street_repeat_excavations(spark, folder).collect()}
+    expected = {}
+    for street, permit, promoter, when in comps:
+        best = None
+        for s2, p2, pr2, w2 in comps:
+            if s2 == street and pr2 != promoter and w2 < when and (when - w2) <= dt.timedelta(days=90):
+                if best is None or (w2, _desc(p2)) > (best[1], _desc(best[0])):
+                    best = (p2, w2)
+        if best is not None:
+            expected[permit] = (best[0], round((when - best[1]).total_seconds() / day, 9))
+    assert got == expected and len(expected) > 50
+
+
+def _desc(text):
+    """Sort key that orders strings in reverse (the smaller permit wins ties)."""
+    return tuple(-ord(ch) for ch in text) + (0,)
