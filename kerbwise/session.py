@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: AQE re-plans joins at runtime (broadcasting sides that turn
-# out small, splitting skewed partitions), timestamps are UTC, and overwrites replace only the
-# partitions being written.
+# out small, splitting skewed partitions), timestamps are UTC, overwrites replace only the
+# partitions being written, and streaming state (kept for every event reference) lives in
+# RocksDB on executor disks rather than on the JVM heap.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +22,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -35,7 +38,8 @@ def build_session(master: str | None = None, app_name: str = "kerbwise", **conf:
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of `RECOMMENDED_CONF` to an existing session."""
+    """Apply `RECOMMENDED_CONF` to an existing session (the state store choice only affects
+    streaming queries started afterwards with a new checkpoint)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
 
