@@ -5,10 +5,9 @@ reference in streaming state, keeps its aggregation in the state store (checkpoi
 restart neither loses nor double counts), and upserts the changed groups into a stored Parquet
 table from `foreachBatch`, rewriting only the table partitions that changed.
 
-No watermark is set: late events must still count, so state is kept for every key. For
-production volumes configure the RocksDB state store provider
-(`spark.sql.streaming.stateStore.providerClass`), which keeps state on local disk per executor
-and in the checkpoint folder rather than in JVM memory.
+No watermark is set: late events must still count, so state is kept for every key. Sessions
+from `session.build_session` use the RocksDB state store provider, which keeps that state on
+executor disks and in the checkpoint folder rather than in JVM memory.
 """
 
 from __future__ import annotations
