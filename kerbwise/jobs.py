@@ -129,45 +129,55 @@ def load_organisations(spark: SparkSession, root: str, clock=None) -> DataFrame:
 
 
 def street_property_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Properties linked to each known street: the input to the property band of the score."""
     t = Tables(spark, root)
     return st.street_property_counts(t.streets, t.property_links)
 
 
 def dedupe_streets(spark: SparkSession, root: str) -> DataFrame:
+    """One row per street number, so joins on streets cannot multiply works."""
     return st.dedupe_streets(Tables(spark, root).streets)
 
 
 def orphan_property_links(spark: SparkSession, root: str) -> DataFrame:
+    """Property links pointing at streets missing from the street table, counted per street number."""
     t = Tables(spark, root)
     return st.orphan_property_links(t.streets, t.property_links)
 
 
 def authority_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Identity, road lengths and traffic flows per matched authority, used to weight scores."""
     return Run(spark, root).profile
 
 
 def network_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic density per authority and its share of the busiest authority's density."""
     return Run(spark, root).network
 
 
 def register_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Register codes carried by several rows, which can give a permit two sectors or licences."""
     return reg.register_code_conflicts(Tables(spark, root).organisations)
 
 
 def promoter_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """The utility sectors each register code implies, exposing codes with conflicting sectors."""
     return reg.promoter_sectors(Run(spark, root).register)
 
 
 def authority_match_report(spark: SparkSession, root: str) -> DataFrame:
+    """Register authorities whose name matches no DfT authority and so get no network weighting."""
     r = Run(spark, root)
     return reg.authority_match_report(r.register, r.tables.authorities)
 
 
 def resolve_successor_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each organisation code's final successor, following new-company code chains."""
     return reg.resolve_successor_codes(Tables(spark, root).organisations)
 
 
 def check_unique_profile_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Authority codes occurring more than once in the profile (network weighting must join one row)."""
     profile = Run(spark, root).profile.select(F.lower(F.col("swa_code")).alias("swa_code"))
     return (
         profile.where(F.col("swa_code").isNotNull()).groupBy("swa_code")
@@ -178,22 +188,27 @@ def check_unique_profile_codes(spark: SparkSession, root: str) -> DataFrame:
 # --- monthly work lists ------------------------------------------------------------------------
 
 def completed_works_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """One enriched row per permit completed in the reporting month."""
     return Run(spark, root, *_month_params(year, month), clock).works("england").completed()
 
 
 def in_progress_works_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """One enriched row per permit in progress in the reporting month and not completed in it."""
     return Run(spark, root, *_month_params(year, month), clock).works("england").in_progress()
 
 
 def completed_works_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """The completed list restricted to London's highway authorities."""
     return Run(spark, root, *_month_params(year, month), clock).works("london").completed()
 
 
 def in_progress_works_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """The in-progress list for London; only a completion under the same authority removes a permit."""
     return Run(spark, root, *_month_params(year, month), clock).works("london").in_progress()
 
 
 def annual_new_connections(spark, root, year: int = 2024, clock=None) -> DataFrame:
+    """Completed new service connections of a year's monthly files, one enriched row per permit."""
     r = Run(spark, root, year, 12, clock)
     return wk.annual_new_connections(r.tables.permit_events, r.dims, year, r.clock)
 
@@ -201,47 +216,56 @@ def annual_new_connections(spark, root, year: int = 2024, clock=None) -> DataFra
 # --- impact scores -----------------------------------------------------------------------------
 
 def impact_scores_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """Raw and network-weighted disruption per street for the reporting month (the flagship)."""
     return Run(spark, root, *_month_params(year, month), clock).scores("england")
 
 
 def impact_scores_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """Street scores over the London lists, weighted against the national busiest network."""
     return Run(spark, root, *_month_params(year, month), clock).scores("london")
 
 
 # --- reports -----------------------------------------------------------------------------------
 
 def street_permit_details_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """Per-permit drill-down behind the street scores."""
     r = Run(spark, root, *_month_params(year, month), clock)
     return rep.street_permit_details(r.works("england").enriched(), r.clock)
 
 
 def street_permit_details_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
+    """Per-permit drill-down behind the London street scores."""
     r = Run(spark, root, *_month_params(year, month), clock)
     return rep.street_permit_details(r.works("london").enriched(), r.clock)
 
 
 def collaboration_overview(spark, root, year=None, month=None) -> DataFrame:
+    """Collaborative, non-collaborative and total permits by authority and promoter sector."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.collaboration_overview(r.works("england").plain(), r.register)
 
 
 def emergency_overview(spark, root, year=None, month=None) -> DataFrame:
+    """Emergency and urgent works by authority, promoter sector and category."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.emergency_overview(r.works("england").plain(), r.register)
 
 
 def new_connections_overview(spark, root, year=None, month=None) -> DataFrame:
+    """New service connections by authority, promoter, sector and activity."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.new_connections_overview(r.works("england").plain(), r.register)
 
 
 def authority_sector_pivot(spark, root, year=None, month=None) -> DataFrame:
+    """Permits per authority with one column per promoter sector."""
     r = Run(spark, root, *_month_params(year, month))
     collab = rep.collaboration_overview(r.works("england").plain(), r.register)
     return rep.authority_sector_pivot(collab)
 
 
 def emergency_share_by_authority(spark, root, year=None, month=None) -> DataFrame:
+    """Share of each authority's listed permits that were emergency or urgent works."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.emergency_share_by_authority(r.works("england").plain())
 
@@ -249,12 +273,14 @@ def emergency_share_by_authority(spark, root, year=None, month=None) -> DataFram
 # --- quality -----------------------------------------------------------------------------------
 
 def check_unique_permits(spark, root, year=None, month=None) -> DataFrame:
+    """Permits listed twice in any of the four work lists (none means the check passes)."""
     r = Run(spark, root, *_month_params(year, month))
     parts = [qa.check_unique(df.select(wk.PERMIT), wk.PERMIT, name) for name, df in r.lists().items()]
     return qa.union_all(parts)
 
 
 def check_not_null_lists(spark, root, year=None, month=None) -> DataFrame:
+    """NULLs in the tested columns of the work lists and score tables (none means it passes)."""
     r = Run(spark, root, *_month_params(year, month))
     parts = [qa.check_not_null(df, [wk.PERMIT, "uprn_count"], name) for name, df in r.lists().items()]
     for region in wk.REGIONS:
@@ -263,16 +289,19 @@ def check_not_null_lists(spark, root, year=None, month=None) -> DataFrame:
 
 
 def check_lists_disjoint_england(spark, root, year=None, month=None) -> DataFrame:
+    """Permits both in progress and completed in the England lists (none means it passes)."""
     w = Run(spark, root, *_month_params(year, month)).works("england")
     return qa.check_lists_disjoint(w.plain(("in_progress",)), w.plain(("completed",)))
 
 
 def check_lists_disjoint_london(spark, root, year=None, month=None) -> DataFrame:
+    """Permits both in progress and completed in the London lists (none means it passes)."""
     w = Run(spark, root, *_month_params(year, month)).works("london")
     return qa.check_lists_disjoint(w.plain(("in_progress",)), w.plain(("completed",)))
 
 
 def quality_report(spark, root, year=None, month=None) -> DataFrame:
+    """Failure counts of the eighteen assertions over lists and scores, one row each."""
     r = Run(spark, root, *_month_params(year, month))
     return _quality_report(r)
 
@@ -290,18 +319,22 @@ def _quality_report(r: Run, lists=None, scores=None) -> DataFrame:
 # --- more reports over the month's lists --------------------------------------------------------
 
 def top_disrupted_streets(spark, root, year=None, month=None) -> DataFrame:
+    """The ten most disrupted streets of each authority by weighted score (ties kept)."""
     return imp.top_disrupted_streets(Run(spark, root, *_month_params(year, month)).scores("england"))
 
 
 def authority_impact_summary(spark, root, year=None, month=None) -> DataFrame:
+    """Streets affected and raw and weighted score sums per authority."""
     return imp.authority_impact_summary(Run(spark, root, *_month_params(year, month)).scores("england"))
 
 
 def approx_score_quantiles(spark, root, year=None, month=None) -> DataFrame:
+    """Approximate median and 90th percentile of weighted street scores per authority."""
     return imp.approx_score_quantiles(Run(spark, root, *_month_params(year, month)).scores("england"))
 
 
 def impact_score_month_over_month(spark, root, year=None, month=None) -> DataFrame:
+    """Change in each street's raw score against the month before."""
     y, m = _month_params(year, month)
     py, pm = previous_month(y, m)
     scores = Run(spark, root, y, m).history_scores("england", [(y, m), (py, pm)])
@@ -309,10 +342,12 @@ def impact_score_month_over_month(spark, root, year=None, month=None) -> DataFra
 
 
 def impact_scores_all_months(spark, root) -> DataFrame:
+    """Street scores of every loaded month, built in one job, for history and trends."""
     return Run(spark, root).history_scores("england")
 
 
 def monthly_works_trend(spark, root) -> DataFrame:
+    """Completed and in-progress permit counts per authority for every loaded month."""
     r = Run(spark, root)
     rows = wk.listed_rows(wk.history_lists(r.events, "england"), by=("year", "month"))
     return rows.groupBy("year", "month", "highway_authority").agg(
@@ -322,20 +357,24 @@ def monthly_works_trend(spark, root) -> DataFrame:
 
 
 def overrunning_works(spark, root, year=None, month=None) -> DataFrame:
+    """Completed works of the month that finished after their proposed end date."""
     return tm.overrunning_works(completed_works_england(spark, root, year, month))
 
 
 def works_duration_by_category(spark, root, year=None, month=None) -> DataFrame:
+    """How long completed works of the month took, per work category."""
     return tm.works_duration_by_category(completed_works_england(spark, root, year, month))
 
 
 def promoter_performance(spark, root, year=None, month=None) -> DataFrame:
+    """Per promoter: completed works, overruns, overrun share and mean duration."""
     return tm.promoter_performance(completed_works_england(spark, root, year, month))
 
 
 # --- the whole event history -------------------------------------------------------------------
 
 def dedupe_permit_events(spark, root) -> DataFrame:
+    """The event table with exact repeated rows removed."""
     return ev.dedupe_permit_events(Tables(spark, root).permit_events)
 
 
@@ -353,57 +392,70 @@ def validate_permit_events(spark, root, store: str | None = None) -> DataFrame:
 
 
 def typed_permit_events(spark, root) -> DataFrame:
+    """The all-text event table with timestamps, dates, booleans and a numeric street number."""
     return ev.typed_events(Tables(spark, root).permit_events)
 
 
 def permit_current_state(spark, root) -> DataFrame:
+    """Each permit's latest event across all months, with its distinct event count."""
     return ev.permit_current_state(Tables(spark, root).permit_events)
 
 
 def permit_lifecycle(spark, root) -> DataFrame:
+    """Each permit's first and last event, months touched, start, completion and final status."""
     return ev.permit_lifecycle(Tables(spark, root).permit_events)
 
 
 def late_arriving_events(spark, root) -> DataFrame:
+    """Events delivered in a later monthly file than the month they happened in."""
     return ev.late_arriving_events(Tables(spark, root).permit_events)
 
 
 def duplicate_events(spark, root) -> DataFrame:
+    """Events delivered more than once, with their copy count."""
     return ev.duplicate_events(Tables(spark, root).permit_events)
 
 
 def unmatched_promoter_codes(spark, root) -> DataFrame:
+    """Promoter codes matching no register organisation, so their works get no sector."""
     t = Tables(spark, root)
     return ev.unmatched_promoter_codes(t.permit_events, t.organisations)
 
 
 def unmatched_streets(spark, root) -> DataFrame:
+    """Street numbers matching no street, so their works get no geometry or property count."""
     t = Tables(spark, root)
     return ev.unmatched_streets(t.permit_events, t.streets)
 
 
 def promoter_activity_monthly(spark, root) -> DataFrame:
+    """Distinct events and permits per promoter per file month."""
     return ev.promoter_activity_monthly(Tables(spark, root).permit_events)
 
 
 def approx_distinct_permits(spark, root) -> DataFrame:
+    """Approximate distinct permits and exact events per authority code and file month."""
     return ev.approx_distinct_permits(Tables(spark, root).permit_events)
 
 
 def new_connections_monthly(spark, root) -> DataFrame:
+    """Completed new service connections per authority for every file month."""
     return ev.new_connections_monthly(Tables(spark, root).permit_events)
 
 
 def street_repeat_excavations(spark, root) -> DataFrame:
+    """Streets dug up again by a different promoter within 90 days of an earlier completion."""
     return tm.street_repeat_excavations(Tables(spark, root).permit_events)
 
 
 def collaboration_opportunities(spark, root) -> DataFrame:
+    """Pairs of permits on one street by different promoters with overlapping proposed periods."""
     state = ev.permit_latest_fields(Tables(spark, root).permit_events, tm.PROPOSED_PERIOD_FIELDS)
     return tm.collaboration_opportunities(state)
 
 
 def concurrent_works_peak(spark, root) -> DataFrame:
+    """Per street, the most works under way at one moment and when that first happened."""
     state = ev.permit_latest_fields(Tables(spark, root).permit_events, tm.ACTUAL_PERIOD_FIELDS)
     return tm.concurrent_works_peak(state)
 
@@ -411,14 +463,17 @@ def concurrent_works_peak(spark, root) -> DataFrame:
 # --- landed documents and loads ----------------------------------------------------------------
 
 def event_document_rejects(spark, root) -> DataFrame:
+    """Landed event documents that are not a single valid JSON object."""
     return docs_src.event_document_rejects(Tables(spark, root).permit_event_json)
 
 
 def event_load_report(spark, root) -> DataFrame:
+    """Per landed archive: documents read, loaded and rejected."""
     return docs_src.event_load_report(Tables(spark, root).permit_event_json)
 
 
 def unknown_document_keys(spark, root) -> DataFrame:
+    """Keys in landed documents outside the declared event fields (schema drift)."""
     return docs_src.unknown_document_keys(Tables(spark, root).permit_event_json)
 
 
@@ -445,10 +500,12 @@ def upsert_permit_state(spark, root, store: str | None = None) -> DataFrame:
 
 
 def archive_scores_england(spark, root, year=None, month=None, store: str | None = None) -> DataFrame:
+    """The previous run's England scores, labelled and written to the score archive."""
     return _archive_previous(spark, root, "england", year, month, store)
 
 
 def archive_scores_london(spark, root, year=None, month=None, store: str | None = None) -> DataFrame:
+    """The previous run's London scores, labelled and written to the score archive."""
     return _archive_previous(spark, root, "london", year, month, store)
 
 
