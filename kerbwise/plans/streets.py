@@ -33,7 +33,7 @@ def street_property_counts(streets: DataFrame, links: DataFrame) -> DataFrame:
     """Properties per known street that has links.
 
     `uprn_count` is the number of non-NULL correlation ids linking to the street, times the
-    number of street rows carrying its number (as the reference join of rows to links counts).
+    number of street rows carrying its number (a street listed twice counts its links twice).
     """
     rows = streets.groupBy("usrn").agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(links_per_street(links), "usrn", "inner").select(
