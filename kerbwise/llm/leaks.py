@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ SAMPLES = 6  # notes per key
 MAX_EDITS = 0.1  # edits per character of a passage
 FILTER_BITS = 1 << 24  # size of the key filter that tasks carry, 2 MB
 # (least words of a passage, window width, distance of windows in documents): whatever the position
-# of a passage, some document window lies wholly inside it and starts at one of its words
-SHAPES = ((12, 9, 4), (4, 3, 2), (3, 3, 1), (2, 2, 1), (1, 1, 1))
+# of a passage, some document window lies wholly inside it and starts at one of its words; from seven
+# words on also when the first and last word are run together with the text around
+SHAPES = ((14, 9, 4), (7, 4, 2), (3, 3, 1), (2, 2, 1), (1, 1, 1))
 
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -61,7 +63,7 @@ def passage_keys(benchmark: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = batch["item_id"].to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(pc.utf8_lower(batch["text"])):
                 found = words(block)
                 sizes = np.bincount(found.rows, minlength=block.last - block.first)
                 shape = np.array([next((i for i, s in enumerate(SHAPES) if n >= s[0]), -1) for n in sizes])
@@ -101,7 +103,7 @@ def document_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(pc.utf8_lower(batch["text"])):
                 found = words(block)
                 for _, width, distance in (SHAPES[i] for i in shapes):
                     starts, place = _windows(found.rows, width, distance)
@@ -140,8 +142,8 @@ def edit_distance_within(pattern: str, text: str) -> int:
 
 def best_match(text: str, passage: str, places: list[int]) -> int:
     """Least edit distance of a passage to a document around the word places where it may start.
-    Both are lower-cased (A-Z) with single spaces."""
-    said, wanted = text.encode().lower().split(), passage.encode().lower().split()
+    Both are lower-cased with single spaces."""
+    said, wanted = text.lower().encode().split(), passage.lower().encode().split()
     n = len(wanted)
     regions: list[list[int]] = []
     for place in sorted(places):

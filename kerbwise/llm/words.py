@@ -65,11 +65,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(n: int) -> np.ndarray:
+def powers(n: int) -> np.ndarray:
     """Powers of the base and of its inverse, enough for a block of n bytes."""
     global _powers
     if _powers.shape[1] < n:
-        table = np.full((2, n), _BASE, np.uint64)
+        table = np.full((2, max(2 * BLOCK_BYTES, 2 * n)), _BASE, np.uint64)
         table[1] = pow(_BASE, -1, 1 << 64)
         table[:, 0] = 1
         _powers = np.multiply.accumulate(table, axis=1)
@@ -90,7 +90,7 @@ def words(block: Block, lower: bool = True) -> Words:
     edges = block.offsets[1:] - 1
     after[edges[edges >= 0]] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    power, inverse = _power_table(len(data) + 1)
+    power, inverse = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     rows = np.searchsorted(block.offsets, starts, "right") - 1
