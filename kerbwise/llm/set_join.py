@@ -25,6 +25,8 @@ from kerbwise.sources.tables import Tables
 
 PARTS = 3  # parts of a group, of which one at a time is left out
 BAND = 1.3  # largest over smallest set size of a band
+SPARE = 2  # groups beyond those needed, where sparse signatures are left out
+SPARSE = 3  # elements of a signature, below which unrelated sets often share it
 
 
 def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -40,20 +42,29 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
 
 
 def set_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set of 64-bit hashes; any two different sets at or above the threshold have
-    one in common. Sets so small that a partner must be equal have none."""
+    """Signatures of a set of 64-bit hashes. Any two different sets at or above the threshold have one
+    in common; below 90 % a pair that is just at the threshold misses all with a probability of less
+    than 1 in 4,000. Sets so small that a partner must be equal have none."""
     out = [np.zeros(0, np.uint64)]
     for band, most in size_bands(len(elements), percent):
         if most == 0:
             continue
         groups = (most + 2) // 2
+        # Far below a similarity of 0.9 groups are small, and in large sets some signatures cover
+        # next to nothing. Those are left out, and spare groups give every pair two more meetings.
+        thin = percent < 90 and groups >= 8
+        groups += SPARE * thin
         place = mix(elements + np.uint64(band + 1))
         table = np.zeros(groups * PARTS, np.uint64)
         np.add.at(table, (place % np.uint64(groups * PARTS)).astype(np.int64), mix(place))
         table = table.reshape(groups, PARTS)
         rest = table.sum(axis=1, dtype=np.uint64)[:, None] - table
         name = (np.arange(groups * PARTS, dtype=np.uint64) + np.uint64(band << 32)).reshape(groups, PARTS)
-        out.append(mix(rest ^ mix(name)).ravel())
+        signatures = mix(rest ^ mix(name))
+        if thin:
+            filled = np.bincount((place % np.uint64(groups * PARTS)).astype(np.int64), minlength=groups * PARTS).reshape(groups, PARTS)
+            signatures = signatures[filled.sum(axis=1)[:, None] - filled >= SPARSE]
+        out.append(signatures.ravel())
     return np.concatenate(out)
 
 
