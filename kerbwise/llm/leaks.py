@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwise.llm.words import mix, text_blocks, words
+from kerbwise.llm.storage import stored
+from kerbwise.llm.words import mix, strings, text_blocks, words
 from kerbwise.sources.tables import Tables
 
 REPETITIONS = 6
@@ -171,11 +172,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
         .agg(F.collect_set("start").alias("starts"))
     )
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").alias("passage"))
-    candidates = starts.join(items, "item_id").checkpoint()
+    candidates = stored(starts.join(items, "item_id"), "leak-candidates")
 
     def distances(texts: pa.Array, passages: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), passages.to_pylist(), places.to_pylist(), strict=True)
-        return pa.array([best_match(t or "", p or "", s) for t, p, s in rows], pa.int64())
+        rows = zip(strings(texts), strings(passages), places.to_pylist(), strict=True)
+        return pa.array([best_match(*row) for row in rows], pa.int64())
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -192,7 +193,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage is found."""
-    found = find_leaks(docs, benchmark).select("doc_id").distinct()
+    found = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwise.llm.storage import stored
+from kerbwise.llm.words import strings
 from kerbwise.sources.tables import Tables
 
 LABELLED_ROWS = 50_000  # labelled documents used to fit the classifier, at most
@@ -70,7 +71,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
             seen, bad = Counter(), Counter()
             for row in batch.to_pylist():
                 text = row["text"] or ""
@@ -114,14 +115,13 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def evidence(text: Column | str, model: dict[str, float]) -> Column:
-    """Log-odds that a text is bad by its most telling feature; 0 rate features aside, an unknown
-    text has the odds of an average one."""
+    """Log-odds that a text is bad by its most telling feature. A text with no known feature
+    counts as bad with a probability of 0.1."""
     known = model.keys()
 
     def scores(texts: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
-            text = text or ""
+        for text in strings(texts):
             words = text.lower().split()
             distinct = set(words)
             found = [model[f] for f in shape_features(text, text.split(), distinct) if f in model]
@@ -155,7 +155,7 @@ def section_priors(scored: DataFrame) -> DataFrame:
     weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread > 0 else 1e6
     site_rate = (F.col("site_bad") + weight * mean) / (F.col("site_n") + weight)
     rate = (F.col("bad") + weight * F.col("site_rate")) / (F.col("n") + weight)
-    return (
+    priors = (
         sections.alias("a")
         .join(sites.withColumn("site_rate", site_rate).alias("b"), F.expr(f"a.{site} <=> b.{site}"))
         .select(
@@ -163,6 +163,7 @@ def section_priors(scored: DataFrame) -> DataFrame:
             rate.alias("section_rate"), (_log_odds(rate) - _logit(mean)).alias("shift"),
         )
     )
+    return stored(priors, "section-priors")  # with its size known, a small table needs no shuffle of texts
 
 
 def with_verdict(scored: DataFrame, priors: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwise.llm.storage import stored
-from kerbwise.llm.words import mix, powers, text_blocks
+from kerbwise.llm.words import mix, powers, strings, text_blocks
 from kerbwise.sources.tables import Tables
 
 LENGTH = 200
@@ -209,7 +209,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     whole = runs.where("copies > 1").select("doc_id", "copy", F.col("first").alias("low"), (F.col("last") + LENGTH).alias("high"))
 
     def slices(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), firsts.to_pylist(), lasts.to_pylist(), strict=True)
+        rows = zip(strings(texts), firsts.to_pylist(), lasts.to_pylist(), strict=True)
         out = []
         for text, first, last in rows:
             data = text.encode()
@@ -239,7 +239,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ranges = repeated_ranges(docs).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
     def removed(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), lows.to_pylist(), highs.to_pylist(), strict=True)
+        rows = zip(strings(texts), lows.to_pylist(), highs.to_pylist(), strict=True)
         names = ("kept", "n_removed", "n_spans")
         return pa.array([dict(zip(names, cut(t, a or [], b or []), strict=True)) for t, a, b in rows],
                         pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbwise.llm.storage import stored
+from kerbwise.llm.words import strings
 from kerbwise.sources.tables import Tables
 
 # Elements whose content is never text of the page
@@ -181,12 +183,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages count as empty, pages without a host as one host. Other columns are ignored."""
 
     def extract(documents: pa.Array, slots: pa.Array) -> pa.Array:
-        pairs = zip(documents.to_pylist(), slots.to_pylist(), strict=True)
-        return pa.array([slot_text(page or "", slot) for page, slot in pairs], pa.string())
+        pairs = zip(strings(documents), slots.to_pylist(), strict=True)
+        return pa.array([slot_text(page, slot) for page, slot in pairs], pa.string())
 
     return (
         pages.select("page_id", "url", "html", host("url").alias("host"))
-        .join(main_slots(templates(pages)), "host", "left")
+        .join(stored(main_slots(templates(pages)), "main-slots"), "host", "left")
         .select("page_id", "url", F.arrow_udf(extract, "string")("html", "slot").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

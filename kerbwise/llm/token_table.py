@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwise.llm.order import with_start
+from kerbwise.llm.words import strings
 from kerbwise.session import fresh_dir
 from kerbwise.sources.tables import Tables
 
 END_ID = 0
-CACHED_PIECES = 1 << 19  # about 100 MB of Python memory
+CACHED_PIECES = 1 << 18  # about 60 MB of Python memory
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -78,7 +79,7 @@ def token_ids(text: Column | str, tokenizer_file: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
         end = np.asarray([END_ID], "<u4").tobytes()
-        rows = [encoder.encode(t or "") + end for t in texts.to_pylist()]
+        rows = [encoder.encode(t) + end for t in strings(texts)]
         offsets = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4"), pa.int32())

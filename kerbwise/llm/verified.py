@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwise.llm.components import connected_components
+from kerbwise.llm.storage import stored
 from kerbwise.llm.words import by_row, shingles, text_blocks, words
 
 BLOCK = 512
@@ -59,7 +60,8 @@ def verified_links(groups: DataFrame, texts: DataFrame, width: int, percent: int
             ).alias("task"),
         )
     )
-    rows = texts.join(members, "node").select("task", "component", "node", "text")
+    # stored, so that the planner knows its size and few candidates cause no shuffle of all texts
+    rows = texts.join(stored(members, "candidates"), "node").select("task", "component", "node", "text")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("component").combine_chunks()

@@ -23,6 +23,13 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _powers = np.ones((2, 1), np.uint64)
 
 
+def strings(column: pa.Array, at_once: int = 256) -> Iterator[str]:
+    """The texts of a column, null as empty, of which only a few exist as Python strings at a time."""
+    for first in range(0, len(column), at_once):
+        for text in column.slice(first, at_once).to_pylist():
+            yield text or ""
+
+
 class Block(NamedTuple):
     """The texts of rows `first` to `last` (exclusive) as one byte array and their offsets in it."""
 
