@@ -579,12 +579,17 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
             stored = spark.read.parquet(score_path)
         except AnalysisException:  # no scores stored yet: nothing to archive
             stored = None
-        if stored is not None:  # archive first: Parquet overwrites are not transactional
+        # Archive first: Parquet overwrites are not transactional. Scores of the same month come from
+        # an earlier run of it, which has archived its predecessor's already.
+        if stored is not None and not arc.reports_month(stored, year, month):
             arc.archive_scores(stored, region, year, month, paths.score_archive)
-        replace_table(r.scores(region), score_path)
+        replace_table(arc.with_reporting_month(r.scores(region), year, month), score_path)
         scores[f"impact_scores_{region}"] = spark.read.parquet(score_path)
         replace_table(rep.street_permit_details(r.works(region).enriched(), r.clock),
                       f"{paths.reports}/street_permit_details_{region}")
+    replace_table(wk.annual_new_connections(events, r.dims, year - 1, r.clock), f"{paths.reports}/annual_new_connections")
+    replace_table(st.street_property_counts(t.streets, t.property_links), f"{paths.reports}/street_property_counts")
+    replace_table(r.profile, f"{paths.reports}/authority_profile")
     plain = r.works("england").plain()
     replace_table(rep.collaboration_overview(plain, r.register), f"{paths.reports}/collaboration_overview")
     replace_table(rep.emergency_overview(plain, r.register), f"{paths.reports}/emergency_overview")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import number_form, street_number
 from ..functions.times import iso_date, iso_timestamp
-from ..operators.broadcast import sized_broadcast
 from ..operators.latest import latest_per_key, latest_struct
 from ..schemas import EVENT_COLUMNS
 from .works import NEW_CONNECTION, PERMIT, is_completed_stop
@@ -160,7 +159,7 @@ def unmatched_promoter_codes(events: DataFrame, organisations: DataFrame) -> Dat
     counts = _event_and_permit_counts(events, ["promoter_swa_code"]).withColumn(
         "_code", number_form(F.col("promoter_swa_code"))
     )
-    return counts.join(sized_broadcast(codes), "_code", "left_anti").select("promoter_swa_code", "events", "permits")
+    return counts.join(codes, "_code", "left_anti").select("promoter_swa_code", "events", "permits")
 
 
 def unmatched_streets(events: DataFrame, streets: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.codes import street_number
 from ..functions.scoring import property_band_points, works_points
 from ..functions.times import clock_column
-from ..operators.broadcast import sized_broadcast
 from ..schemas import SCORE_COLUMNS, SCORE_KEY_COLUMNS
 
 GROUP_COLUMNS = ("usrn", "street_name", "highway_authority", "highway_authority_swa_code")
@@ -47,8 +46,9 @@ def impact_scores(permits: DataFrame, street_dim: DataFrame, network: DataFrame,
                   by: Sequence[str] = ()) -> DataFrame:
     """Score table of the listed permits, weighted by the authority's network importance.
 
-    `network` is `network_importance` over the whole profile; it is broadcast behind a size
-    check and joined on the lower-cased authority code as text. No match gives NULL weights.
+    `network` is `network_importance` over the whole profile, joined on the lower-cased authority
+    code as text; no match gives NULL weights. Two road authorities may share a name and thus a
+    code: the one with the denser traffic then stands for it, so that no score row repeats.
     """
     raw = raw_street_scores(permits, street_dim, by).select(
         *by, "usrn", "street_name", "highway_authority",
@@ -56,11 +56,13 @@ def impact_scores(permits: DataFrame, street_dim: DataFrame, network: DataFrame,
         "uprn_count", "geometry",
         F.col("total_impact_decimal").cast("double").alias("total_impact_level"),
     )
-    net = network.select(
-        F.col("swa_code").alias("highway_authority_swa_code"), "total_road_length",
-        "traffic_flow_2023", "traffic_density", "network_importance_factor",
+    measures = ("traffic_density", "network_importance_factor", "total_road_length", "traffic_flow_2023")
+    net = (
+        network.groupBy(F.col("swa_code").alias("highway_authority_swa_code"))
+        .agg(F.max(F.struct(*measures)).alias("_densest"))
+        .select("highway_authority_swa_code", "_densest.*")
     )
-    scored = raw.join(sized_broadcast(net), "highway_authority_swa_code", "left")
+    scored = raw.join(net, "highway_authority_swa_code", "left")
     return scored.select(
         *SCORE_COLUMNS[:-2],
         (F.col("total_impact_level") * (F.lit(1.0) + F.col("network_importance_factor"))).alias("weighted_impact_level"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import name_match_key, strip_ws
-from ..operators.broadcast import sized_broadcast
 from ..schemas import ROAD_LENGTH_COLUMNS, TRAFFIC_YEARS
 
 EXCLUDED_ACCOUNT_TYPE = "Welsh Unitary"
@@ -21,13 +20,20 @@ def filter_profile_scope(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _measure(column: str) -> Column:
+    """A numeric cell, given as text or number, as a double; NULL for anything else."""
+    value = F.col(column).cast("string").try_cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def authority_profile(register: DataFrame, authorities: DataFrame, road_lengths: DataFrame,
                       traffic_flows: DataFrame) -> DataFrame:
     """Identity, road lengths and traffic flows per (register authority, DfT authority) pair.
 
     `register` is the cleaned register (`load_organisations`). Names match on `name_match_key`;
     Welsh unitaries and one excluded ONS code drop out, as do pairs with NULL in either column.
-    All four inputs are fixed-size reference tables and are broadcast behind a size check.
+    All four inputs are small reference tables, which Spark broadcasts by their file size. Text that
+    is not a number, `nan` included, gives a NULL measure.
     """
     reg = register.select(
         "swa_code", "account_name", "prefix", "account_type",
@@ -36,19 +42,19 @@ def authority_profile(register: DataFrame, authorities: DataFrame, road_lengths:
     auth = authorities.select(
         "id", "name", "region_id", "ita_id", "ons_code", name_match_key(F.col("name")).alias("_key")
     ).where(F.col("_key").isNotNull())
-    pairs = filter_profile_scope(reg.join(sized_broadcast(auth), "_key", "inner")).withColumn(
+    pairs = filter_profile_scope(reg.join(auth, "_key", "inner")).withColumn(
         "_ons", strip_ws(F.col("ons_code")))
     lengths = road_lengths.select(
         strip_ws(F.col("ons_area_code")).alias("_ons"),
-        *[F.col(c).cast("string").try_cast("double").alias(c) for c in ROAD_LENGTH_COLUMNS],
+        *[_measure(c).alias(c) for c in ROAD_LENGTH_COLUMNS],
     )
     flows = traffic_flows.select(
         strip_ws(F.col("local_authority_or_region_code")).alias("_ons"),
-        *[F.col(f"flow_{y}").try_cast("double").alias(f"traffic_flow_{y}") for y in TRAFFIC_YEARS],
+        *[_measure(f"flow_{y}").alias(f"traffic_flow_{y}") for y in TRAFFIC_YEARS],
     )
     joined = (
-        pairs.join(sized_broadcast(lengths), "_ons", "left")
-        .join(sized_broadcast(flows), "_ons", "left")
+        pairs.join(lengths, "_ons", "left")
+        .join(flows, "_ons", "left")
     )
     return joined.select(
         "swa_code", "account_name", "prefix", "account_type", "id", "name", "region_id", "ita_id",

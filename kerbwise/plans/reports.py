@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.codes import number_form
 from ..functions.scoring import SECTORS, promoter_sector
 from ..functions.times import stamp_processed
-from ..operators.broadcast import sized_broadcast
 from ..schemas import PERMIT_DETAIL_COLUMNS
 from .works import IMMEDIATE_CATEGORIES, NEW_CONNECTION, PERMIT
 
@@ -49,7 +48,7 @@ def with_sectors(rows: DataFrame, register: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"_reg_{c}") for c in LICENCE_ARGS],
     ).where(F.col("_code").isNotNull())
     r = rows.withColumn("_code", number_form(F.col("promoter_swa_code")))
-    joined = r.join(sized_broadcast(reg), "_code", "left")
+    joined = r.join(reg, "_code", "left")
     return joined.withColumn("sector", promoter_sector(*[F.col(f"_reg_{c}") for c in LICENCE_ARGS]))
 
 

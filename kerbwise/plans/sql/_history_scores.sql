@@ -28,5 +28,8 @@ scores AS (
     r.total_impact_level, n.total_road_length, n.traffic_flow_2023, n.traffic_density, n.network_importance_factor,
     r.total_impact_level * (1.0 + n.network_importance_factor) AS weighted_impact_level,
     CAST(make_date(r.year, r.month, 1) + INTERVAL 1 MONTH AS TIMESTAMP) AS date_processed, r.year, r.month
-  FROM raw_scores r LEFT JOIN network n ON n.swa_code = r.highway_authority_swa_code
+  FROM raw_scores r LEFT JOIN (
+    SELECT * FROM network QUALIFY row_number() OVER (PARTITION BY swa_code ORDER BY traffic_density DESC NULLS LAST,
+      network_importance_factor DESC NULLS LAST, total_road_length DESC NULLS LAST, traffic_flow_2023 DESC NULLS LAST) = 1
+  ) n ON n.swa_code = r.highway_authority_swa_code
 )

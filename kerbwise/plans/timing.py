@@ -4,12 +4,12 @@ The street-level analyses split each street's timeline into time buckets so that
 street is spread over many tasks instead of one: concurrency peaks are a two-level prefix sum
 (per-day totals, then running counts within a day), repeat excavations answer within a day and
 from a per-street prefix of each day's best two completions, and overlapping periods are an
-equi-join on (street, week).
+equi-join on (street, week in which the later one starts).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import number_form, street_number
@@ -174,29 +174,36 @@ def collaboration_opportunities(state: DataFrame, bucket_days: int = 7) -> DataF
     """Pairs of permits on one street, different promoters, whose proposed periods share a day.
 
     `state` holds each permit's latest event (`permit_current_state`, or just the
-    `PROPOSED_PERIOD_FIELDS` of it). Each period is listed under every `bucket_days` bucket it
-    touches; pairs are joined on (street, bucket) and kept only in the bucket holding the first
-    shared day, so each pair is produced once and candidate pairs are limited to permits active
-    in the same week on the same street.
+    `PROPOSED_PERIOD_FIELDS` of it). Periods overlap when the later one starts inside the earlier
+    one, so the later permit is listed only under the week it starts in and the earlier one under
+    the weeks of its period in which some permit of the street starts. Each pair meets once, and a
+    period without a sensible end adds no more rows than the street has such weeks.
     """
     p = _proposed_periods(state)
     epoch = F.lit("1970-01-01").cast("date")
-    first_b = F.floor(F.datediff("start", epoch) / bucket_days).cast("long")
-    last_b = F.floor(F.datediff("end", epoch) / bucket_days).cast("long")
-    exploded = p.withColumn("bucket", F.explode(F.sequence(first_b, last_b)))
-    a = exploded.select(*[F.col(c).alias(f"{c}_a") if c not in ("usrn", "bucket") else F.col(c)
-                          for c in ("usrn", "bucket", PERMIT, "promoter", "start", "end")])
-    b = exploded.select(*[F.col(c).alias(f"{c}_b") if c not in ("usrn", "bucket") else F.col(c)
-                          for c in ("usrn", "bucket", PERMIT, "promoter", "start", "end")])
-    pairs = a.join(b, ["usrn", "bucket"], "inner").where(
-        (F.col(f"{PERMIT}_a") < F.col(f"{PERMIT}_b")) & (F.col("promoter_a") != F.col("promoter_b"))
+
+    def bucket(day: str) -> Column:
+        return F.floor(F.datediff(day, epoch) / bucket_days).cast("long")
+
+    later = p.select("usrn", bucket("start").alias("bucket"), *[
+        F.col(c).alias(f"{c}_b") for c in (PERMIT, "promoter", "start", "end")])
+    weeks = later.groupBy("usrn").agg(F.collect_set("bucket").alias("_weeks"))
+    within = F.filter("_weeks", lambda w: w.between(bucket("start"), bucket("end")))
+    earlier = p.join(weeks, "usrn").select("usrn", F.explode(within).alias("bucket"), *[
+        F.col(c).alias(f"{c}_a") for c in (PERMIT, "promoter", "start", "end")])
+    pairs = earlier.join(later, ["usrn", "bucket"]).where(
+        (F.struct("start_a", f"{PERMIT}_a") < F.struct("start_b", f"{PERMIT}_b"))
+        & (F.col("start_b") <= F.col("end_a")) & (F.col("promoter_a") != F.col("promoter_b"))
     )
-    lo = F.greatest("start_a", "start_b")
-    hi = F.least("end_a", "end_b")
-    pairs = pairs.where((lo <= hi) & (F.floor(F.datediff(lo, epoch) / bucket_days).cast("long") == F.col("bucket")))
+    swap = F.col(f"{PERMIT}_a") > F.col(f"{PERMIT}_b")
+
+    def ordered(name: str, first: str, second: str) -> Column:
+        return F.when(swap, F.col(f"{name}_{second}")).otherwise(F.col(f"{name}_{first}"))
+
     return pairs.select(
-        "usrn", F.col(f"{PERMIT}_a").alias("permit_a"), F.col(f"{PERMIT}_b").alias("permit_b"),
-        "promoter_a", "promoter_b", (F.datediff(hi, lo) + 1).cast("int").alias("overlap_days"),
+        "usrn", ordered(PERMIT, "a", "b").alias("permit_a"), ordered(PERMIT, "b", "a").alias("permit_b"),
+        ordered("promoter", "a", "b").alias("promoter_a"), ordered("promoter", "b", "a").alias("promoter_b"),
+        (F.datediff(F.least("end_a", "end_b"), F.col("start_b")) + 1).cast("int").alias("overlap_days"),
     )
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import number_form, street_number
 from ..functions.times import clock_column
-from ..operators.broadcast import sized_broadcast
 from ..operators.latest import latest_per_key, latest_struct
 from ..schemas import LICENCE_COLUMNS, WORK_LIST_COLUMNS, WORK_LIST_EVENT_COLUMNS
 
@@ -188,7 +187,7 @@ def enrich(rows: DataFrame, street_dim: DataFrame, licences: DataFrame, clock=No
     )
     streets = street_dim.select(F.col("usrn").alias("_street"), "geometry", "uprn_count")
     lic = licences.withColumnRenamed("code_int", "_code")
-    joined = r.join(streets, "_street", "left").join(sized_broadcast(lic), "_code", "left")
+    joined = r.join(streets, "_street", "left").join(lic, "_code", "left")
     return joined.select(
         *keep,
         *WORK_LIST_EVENT_COLUMNS, "geometry", *LICENCE_COLUMNS,

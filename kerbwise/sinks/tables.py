@@ -7,7 +7,7 @@ load replaces exactly what it wrote before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +32,24 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of `path` that `df` holds rows for; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       replaced: Iterable[tuple] = ()) -> None:
+    """Replace only the partitions of `path` that `df` holds rows for; others stay.
+
+    `replaced` names partitions that this load replaces in any case: those for which `df` has no
+    rows are left empty, so that nothing of an earlier load survives in them. Rows are dealt out
+    by partition and size first, so each partition gets few files.
+    """
+    keys = list(partition_by)
+    (df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*keys).parquet(path))
+    replaced = set(replaced)
+    if not replaced:
+        return
+    filled = {tuple(r) for r in df.select(*keys).distinct().collect()}
+    for values in sorted(replaced - filled):
+        folder = "/".join([path, *(f"{k}={v}" for k, v in zip(keys, values, strict=True))])
+        df.limit(0).drop(*keys).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None, by: str = "name") -> None:

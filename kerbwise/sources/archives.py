@@ -27,6 +27,15 @@ def archive_relative_path(path: str) -> str:
     return "/".join(parts[-2:])
 
 
+def _member_text(content: bytes) -> str:
+    """A member's text. Bytes that are not UTF-8 cannot be a JSON document: they are kept readable
+    behind a note that makes the body invalid, so the document is quarantined and not altered."""
+    try:
+        return content.decode("utf-8")
+    except UnicodeDecodeError as error:
+        return f"not UTF-8 at byte {error.start}: " + content.decode("utf-8", errors="backslashreplace")
+
+
 def _unzip_json_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -40,7 +49,7 @@ def _unzip_json_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                         continue
                     rows_p.append(archive)
                     rows_m.append(info.filename)
-                    rows_b.append(zf.read(info).decode("utf-8", errors="replace"))
+                    rows_b.append(_member_text(zf.read(info)))
                     if len(rows_b) >= MEMBER_BATCH_ROWS:
                         yield pa.RecordBatch.from_pydict({"archive_path": rows_p, "member_name": rows_m, "body": rows_b})
                         rows_p, rows_m, rows_b = [], [], []
@@ -57,12 +66,11 @@ def read_zipped_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per member of each ZIP archive: `(archive_path, member_name, body)`.
 
     `archive_path` is `YYYY/MM.zip`, the last two components of the file path, which carry the
-    file month. The documents are repartitioned after unzipping so that parsing is not limited
-    to one task per archive.
+    file month. The documents are rebalanced by size after unzipping, so parsing is not limited to
+    one task per archive.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(paths)
-    docs = unzip_documents(files)
-    return docs.repartition(spark.sparkContext.defaultParallelism)
+    return unzip_documents(files).hint("rebalance")
 
 
 def _extract_first_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +110,9 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Every field is parsed as text and cast with `try_cast`; a row whose field count differs from
     the schema, or whose non-empty field fails its cast, gets an error message and NULL fields.
     """
-    text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    parsed = lines.select("line", F.from_csv(F.col("line"), text_schema).alias("_t"))
+    text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + ", _malformed string"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    parsed = lines.select("line", F.from_csv(F.col("line"), text_schema, options).alias("_t"))
     casts = [F.col(f"_t.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     bad_cast = F.array(*[
         F.when(F.col(f"_t.{f.name}").isNotNull() & F.col(f"_t.{f.name}").try_cast(f.dataType).isNull(), F.lit(f.name))
@@ -111,6 +120,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     ])
     failed = F.filter(bad_cast, lambda x: x.isNotNull())
     err = F.when(F.col("_t").isNull(), F.lit("unparseable line")).when(
+        F.col("_t._malformed").isNotNull(), F.lit(f"not {len(schema.fields)} fields")
+    ).when(
         F.size(failed) > 0, F.concat(F.lit("bad value in "), F.array_join(failed, ", "))
     )
     return parsed.select(*casts, "line", err.alias("_error"))
@@ -122,5 +133,5 @@ def read_zipped_csv(spark: SparkSession, paths: str | list[str], schema: T.Struc
     Output: the schema's columns, the raw `line` and `_error` (NULL for good rows), ready for a
     load report. Parsing runs after a repartition, so one large archive still parses in parallel.
     """
-    lines = read_zipped_csv_lines(spark, paths).repartition(spark.sparkContext.defaultParallelism)
+    lines = read_zipped_csv_lines(spark, paths).hint("rebalance")
     return parse_csv_lines(lines, schema)

@@ -90,7 +90,7 @@ def read_geopackage(spark: SparkSession, paths: str | list[str], attributes: T.S
     fields = [f for f in attributes.fields if f.name != "geometry"]
     out_schema = T.StructType(fields + [T.StructField("geometry", T.StringType()), T.StructField("_error", T.StringType())])
     feats = files.select("path", "content").mapInArrow(_features(fields, layer), out_schema)
-    return feats.repartition(spark.sparkContext.defaultParallelism)
+    return feats.hint("rebalance")
 
 
 def geometry_to_wkt(df: DataFrame, col: str = "geometry", error_col: str = "_error") -> DataFrame:

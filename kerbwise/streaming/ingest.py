@@ -1,43 +1,54 @@
-"""Incremental loading of landed event archives with Structured Streaming.
-
-The landing folder is read as a `binaryFile` stream: the stream's checkpoint records which
-archives were processed, so each run (`trigger(availableNow=True)`) loads only archives that
-landed since the last run and then stops. Every micro-batch unzips its archives on executors and
-replaces the month partitions they carry (`plans.loads.load_event_documents`), so an archive
-that lands again replaces its month instead of adding rows. The stream remembers files by path,
-so a re-delivered archive must land under a new path (for example a dated landing folder); its
-month still comes from the last two path components, `YYYY/MM.zip`.
+"""Incremental loading of landed event archives.
+
+A ledger beside the job's progress records every archive it has loaded, by path and modification
+time, so each run loads only what landed or changed since. Of several deliveries of a month the
+newest counts, and it replaces the month (`plans.loads.load_event_documents`). The ledger is
+written after the load: a run that stops in between loads the same archives again, with the same
+result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..plans.loads import load_event_documents
 from ..sources.archives import unzip_documents
+from ..sources.documents import ARCHIVE_PATTERN
+
+LEDGER_SCHEMA = "path string, modificationTime timestamp"
+
+
+def _ledger(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    except AnalysisException:  # nothing loaded yet
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
+def new_archives(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files that the ledger lacks, with `newest` set for the latest delivery of each month. A
+    delivery older than one already loaded for its month is not newest."""
+    known = ledger.select("path", "modificationTime", F.lit(True).alias("_loaded"))
+    month = F.regexp_extract("path", ARCHIVE_PATTERN, 0)
+    # one row per archive; their number is that of deliveries, not of events
+    order = Window.partitionBy(month).orderBy(F.desc("modificationTime"), F.desc("path"))
+    seen = files.select("path", "modificationTime").join(known, ["path", "modificationTime"], "full")
+    return seen.withColumn("newest", F.row_number().over(order) == 1).where("_loaded is null").drop("_loaded")
 
 
 def ingest_new_archives(spark: SparkSession, landing: str, events_path: str, quarantine_path: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Load every archive that landed under `landing` since the last run, then stop."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-
-    def load(batch: DataFrame, _epoch: int) -> None:
-        docs = unzip_documents(batch)
-        load_event_documents(docs, events_path, quarantine_path)
-
-    query = (files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+                        checkpoint: str) -> None:
+    """Load every archive that landed under `landing` since the last run, also one that was
+    delivered again under its old path."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+             .option("recursiveFileLookup", True).load(landing))
+    ledger_path = f"{checkpoint}/loaded-archives"
+    fresh = [tuple(r) for r in new_archives(files, _ledger(spark, ledger_path)).collect()]
+    paths = [path for path, _, newest in fresh if newest]
+    if paths:
+        chosen = spark.read.format("binaryFile").load(paths)
+        load_event_documents(unzip_documents(chosen).hint("rebalance"), events_path, quarantine_path)
+    if fresh:
+        spark.createDataFrame([f[:2] for f in fresh], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)

@@ -75,17 +75,6 @@ def test_stamp_and_union(spark):
     assert {r.date_time_processed for r in texted.collect()} == {"2025-07-01 00:00:00"}
 
 
-def test_sized_broadcast_respects_bound(spark):
-    from kerbwise.operators.broadcast import fits, sized_broadcast
-
-    small = spark.range(5)
-    assert fits(small, 5) and not fits(small, 4)
-    hinted = small.join(sized_broadcast(spark.range(3).withColumnRenamed("id", "k"), 10), F.col("id") == F.col("k"))
-    unhinted = small.join(sized_broadcast(spark.range(3).withColumnRenamed("id", "k"), 2), F.col("id") == F.col("k"))
-    assert "strategy=broadcast" in _parsed_plan(hinted)
-    assert "strategy=broadcast" not in _parsed_plan(unhinted)
-
-
 def _parsed_plan(df) -> str:
     import contextlib
     import io
