@@ -220,14 +220,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     wanted = runs.where("number = 1 and copies < all").groupBy("doc_id", "copy").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "place", "anchor", (F.col("copies") == 1).alias("single")))).alias("runs")
     )
-    strings = (
+    surroundings = (
         docs.join(wanted, ["doc_id", "copy"])
         .select("doc_id", "copy", "runs", F.arrow_udf(slices, "array<binary>")("text", "runs.first", "runs.last").alias("bytes"))
         .dropDuplicates(["doc_id", "copy"])
         .select("doc_id", "copy", F.explode(F.arrays_zip("runs", "bytes")).alias("one"))
         .select("doc_id", "copy", "one.runs.*", "one.bytes")
     )
-    return whole.union(compared(stored(strings, "surroundings")))
+    return whole.union(compared(stored(surroundings, "surroundings")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

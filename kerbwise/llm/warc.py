@@ -101,7 +101,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of an archive: type, record_id, concurrent_to, target_uri, digest, and the content
     as bytes. An archive without records gives no rows."""
     first = spark.read.text(path).head(2)
-    separator = END + VERSION + (first[1][0] if len(first) == 2 else BOUNDARY_FIELD) + BREAK
+    # It starts with a letter that occurs in it only once, so no start of it is missed where a record
+    # ends like it; each file begins with an empty piece.
+    separator = VERSION + (first[1][0] if len(first) == 2 else BOUNDARY_FIELD) + BREAK
     head = F.substring_index("value", END, 1)
 
     def field(name: str) -> Column:
@@ -109,6 +111,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     return (
         spark.read.text(path, lineSep=separator)
+        .where("value != ''")
         .withColumn("head", head)
         .select(
             field("WARC-Type").alias("type"),
