@@ -1,8 +1,6 @@
 """The small building blocks: column shaping, appends, register CSV exports and anti joins."""
 
-import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbwise.operators.columns import (
