@@ -7,6 +7,9 @@ Burrows-Wheeler transforms: each shard of them is transformed on its own, and th
 merged by refining their interleaving one symbol at a time. After as many rounds as a string has
 symbols, suffixes between which no boundary has appeared have that whole string in common; no
 suffix is sorted again. The anchor itself is one symbol, which halves texts and rounds.
+
+A boilerplate line may be the anchor of more surroundings than one task can hold. The strings in
+those are counted by hash instead, which finds the same repeats and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwise.llm.storage import stored
@@ -26,11 +29,20 @@ LENGTH = 200
 ANCHOR = 100
 DEPTH = LENGTH - ANCHOR + 1  # symbols of a string whose anchor counts as one
 STRIDE = 1 << 20  # starts handled at once, so that long texts need no more memory
-SHARD = 1 << 19  # symbols transformed together
-BIN_STRINGS = 10_000  # surroundings compared in one task group, on average
+SHARD = 1 << 17  # symbols transformed together
+BIN_STRINGS = 2_000  # surroundings compared in one task group, on average
+BUSY = 20_000  # different surroundings of one anchor from which on their strings are counted
 _PLACE = np.uint64((1 << 22) - 1)
 
 
+def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Totals T and factors f such that (T[b] - T[a]) * f[a] depends only on the bytes from a to b."""
+    power, inverse = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
+    return total, inverse
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For all `LENGTH`-byte strings inside the texts of a block, by run of neighbours with one
     anchor: row, first and last start, anchor place, hash of the anchor, hash of the surroundings."""
@@ -38,9 +50,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if n < LENGTH:
         return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
-    power, inverse = powers(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
+    total, inverse = running_hash(data)
     hashes = mix((total[ANCHOR:] - total[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
     least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     width, span = LENGTH - ANCHOR + 1, 1
@@ -177,6 +187,30 @@ def compared(surroundings: DataFrame) -> DataFrame:
     )
 
 
+def counted(surroundings: DataFrame) -> DataFrame:
+    """What `compared` returns, as one range per string, by counting the hashes of all strings."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch["bytes"].to_pylist()
+            offsets = np.cumsum([0, *map(len, data)])
+            total, inverse = running_hash(np.frombuffer(b"".join(data), np.uint8))
+            starts = np.arange(max(offsets[-1] - LENGTH + 1, 0))
+            rows = np.searchsorted(offsets, starts, "right") - 1
+            inside = starts + LENGTH <= offsets[rows + 1]
+            starts, rows = starts[inside], rows[inside]
+            hashes = mix((total[starts + LENGTH] - total[starts]) * inverse[starts])
+            low = batch["first"].to_numpy()[rows] + starts - offsets[rows]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(rows)) for c in ("doc_id", "copy", "single")), pa.array(low), pa.array(hashes.view(np.int64))],
+                names=["doc_id", "copy", "single", "low", "string"],
+            )
+
+    found = surroundings.mapInArrow(hashed, "doc_id long, copy long, single boolean, low long, string long")
+    repeated = found.groupBy("string").count().where("count > 1")
+    return found.where("single").join(repeated, "string").select("doc_id", "copy", "low", (F.col("low") + LENGTH).alias("high"))
+
+
 _RANGES = pa.schema([("doc_id", pa.int64()), ("copy", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
 
 
@@ -193,19 +227,23 @@ def cut(text: str, lows: list[int], highs: list[int]) -> tuple[bytes, int, int]:
     return rest, len(data) - len(rest), spans
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The `anchor_runs` whose anchor occurs again, with `copies` (runs with the same surroundings),
+    `kinds` (different surroundings of the anchor) and `chosen` (true for one run of each kind).
+    Frequent anchors are counted before they are shuffled, and split by the joins."""
+    runs = stored(anchor_runs(docs), "anchors")
+    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    runs = stored(runs.join(again, "anchor").withColumn("mark", F.xxhash64("doc_id", "copy", "first")), "repeated-anchors")
+    kinds = runs.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("mark").alias("least"))
+    variety = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    return runs.join(kinds.join(variety, "anchor"), ["anchor", "around"]).withColumn("chosen", F.expr("mark = least"))
+
+
+def repeated_ranges(docs: DataFrame, busy: int = BUSY) -> DataFrame:
     """Byte ranges (doc_id, copy, low, high) of documents (doc_id, copy, text) covered by a string of
-    `LENGTH` bytes that also starts elsewhere, in the same document or another."""
-    around = Window.partitionBy("anchor", "around")
-    same = Window.partitionBy("anchor")
-    runs = (
-        anchor_runs(docs)
-        .withColumn("copies", F.count("*").over(around))
-        .withColumn("number", F.row_number().over(around.orderBy("doc_id", "copy", "first")))
-        .withColumn("all", F.count("*").over(same))
-        .where("all > 1")
-    )
-    runs = stored(runs, "repeated-anchors")
+    `LENGTH` bytes that also starts elsewhere, in the same document or another. Anchors with more
+    than `busy` different surroundings take the counting way."""
+    runs = stored(repeated_runs(docs).select("doc_id", "copy", "first", "last", "place", "anchor", "copies", "kinds", "chosen"), "counted-anchors")
     whole = runs.where("copies > 1").select("doc_id", "copy", F.col("first").alias("low"), (F.col("last") + LENGTH).alias("high"))
 
     def slices(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
@@ -217,9 +255,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.list_(pa.binary()))
 
     # of equal surroundings one is compared with the others; only those that occur once need an answer
-    wanted = runs.where("number = 1 and copies < all").groupBy("doc_id", "copy").agg(
-        F.sort_array(F.collect_list(F.struct("first", "last", "place", "anchor", (F.col("copies") == 1).alias("single")))).alias("runs")
-    )
+    one = F.struct("first", "last", "place", "anchor", (F.col("copies") == 1).alias("single"), (F.col("kinds") > busy).alias("busy"))
+    wanted = runs.where("chosen and kinds > 1").groupBy("doc_id", "copy").agg(F.sort_array(F.collect_list(one)).alias("runs"))
     surroundings = (
         docs.join(wanted, ["doc_id", "copy"])
         .select("doc_id", "copy", "runs", F.arrow_udf(slices, "array<binary>")("text", "runs.first", "runs.last").alias("bytes"))
@@ -227,16 +264,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .select("doc_id", "copy", F.explode(F.arrays_zip("runs", "bytes")).alias("one"))
         .select("doc_id", "copy", "one.runs.*", "one.bytes")
     )
-    return whole.union(compared(stored(surroundings, "surroundings")))
+    surroundings = stored(surroundings, "surroundings")
+    return whole.union(compared(surroundings.where("not busy"))).union(counted(surroundings.where("busy")))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, busy: int = BUSY) -> DataFrame:
     """Documents without their repeated passages: doc_id, n_bytes, n_removed, n_spans and kept (the
     remaining bytes), one row per input row. Texts count as UTF-8 bytes, null texts as empty. Rows
-    that repeat another row repeat its bytes too. Other columns are ignored."""
+    that repeat another row repeat its bytes too. Other columns are ignored. `busy` as in `repeated_ranges`."""
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
-    ranges = repeated_ranges(docs).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    ranges = repeated_ranges(docs, busy).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
     def removed(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
         rows = zip(strings(texts), lows.to_pylist(), highs.to_pylist(), strict=True)

@@ -75,7 +75,8 @@ def test_fingerprints_estimate_similarity(docs, rows):
         assert abs(p.near - (len(a & b) / len(a | b) if a | b else 1)) < 0.25
 
 
-def test_removed_bytes_equal_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("busy", [repeats.BUSY, 1])  # 1: every anchor with several surroundings is counted
+def test_removed_bytes_equal_brute_force(docs, rows, busy):
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     n = repeats.LENGTH
     starts = Counter(b[i : i + n] for _, b in data for i in range(len(b) - n + 1))
@@ -87,7 +88,7 @@ def test_removed_bytes_equal_brute_force(spark, docs, rows):
                 gone[i : i + n] = b"\1" * n
         spans = len(re.findall(b"\1+", bytes(gone)))
         want[doc_id, len(b), sum(gone), spans, bytes(x for x, g in zip(b, gone, strict=True) if not g)] += 1
-    found = repeats.without_repeats(docs).collect()
+    found = repeats.without_repeats(docs, busy).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
     assert sum(k[2] for k in want) > 0
     assert repeats.without_repeats(docs.where("false")).count() == 0
