@@ -232,7 +232,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     `kinds` (different surroundings of the anchor) and `chosen` (true for one run of each kind).
     Frequent anchors are counted before they are shuffled, and split by the joins."""
     runs = stored(anchor_runs(docs), "anchors")
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # stored, since Spark splits a frequent key only in joins whose sides come straight from a shuffle
+    again = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     runs = stored(runs.join(again, "anchor").withColumn("mark", F.xxhash64("doc_id", "copy", "first")), "repeated-anchors")
     kinds = runs.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("mark").alias("least"))
     variety = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
