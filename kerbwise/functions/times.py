@@ -22,6 +22,11 @@ def iso_date(c: Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
+def utc_date(c: Column) -> Column:
+    """UTC date of ISO 8601 date-time text, whatever the session's time zone; NULL if unreadable."""
+    return F.when(iso_timestamp(c).isNotNull(), F.substring(c, 1, 10).try_cast("date"))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from `start` to `end` (timestamps)."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)

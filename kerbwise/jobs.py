@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from .functions.times import previous_month
 from .plans import archive as arc
 from .plans import events as ev
+from .plans import history as hist
 from .plans import impact as imp
 from .plans import network as net
+from .plans import occupation as occ
 from .plans import quality as qa
 from .plans import register as reg
 from .plans import loads as ld
@@ -614,3 +616,24 @@ def overdue_in_progress_works(spark, root, year=None, month=None) -> DataFrame:
 def authority_score_trend(spark, root) -> DataFrame:
     """Disruption per authority code for every loaded month, from the all-months scores."""
     return imp.authority_score_trend(Run(spark, root).history_scores("england"))
+
+
+def permit_history(spark, root) -> DataFrame:
+    """Dated versions of every permit, to look up its state at any past moment."""
+    return hist.permit_history(Tables(spark, root).permit_events)
+
+
+def permit_decision_times(spark, root) -> DataFrame:
+    """How long each highway authority takes to grant permits, by month of submission."""
+    return hist.permit_decision_times(Tables(spark, root).permit_events)
+
+
+def road_occupation(spark, root) -> DataFrame:
+    """Days on which works occupied roads, and shared them, per highway authority and month."""
+    return occ.road_occupation(Tables(spark, root).permit_events)
+
+
+def upcoming_disruption(spark, root, year=None, month=None) -> DataFrame:
+    """Streets that works planned or still open will disrupt in the month after the reporting month."""
+    r = Run(spark, root, *_month_params(year, month))
+    return occ.upcoming_disruption(r.events, r.dims.street_dim, r.year, r.month)
