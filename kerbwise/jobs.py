@@ -12,13 +12,13 @@ under the session's shared checkpoint folder, and return what they stored.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.times import previous_month
+from .functions.times import archive_period, clock_column, previous_month
 from .plans import archive as arc
 from .plans import events as ev
 from .plans import history as hist
@@ -568,6 +568,8 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
         latest = events.agg(F.max(F.col("year") * 100 + F.col("month"))).first()[0]
         year, month = divmod(int(latest), 100)
     r = Run(spark, root, year, month, events=events)
+    for region in wk.REGIONS:
+        r.works(region).keep_lists(fresh_dir(spark, f"lists-{region}"))
     month_events = wk.scan_month(events, year, month)
     replace_partitions(ev.validate_permit_events(month_events), paths.event_problems, ["year", "month"])
     replace_table(r.register, paths.register)
@@ -605,6 +607,60 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
     return report
 
 
+def rebuild_reports(spark, root, year=None, month=None, store: str | None = None) -> DataFrame:
+    """Rebuild and store the sixteen report tables of a month, each under the name of its job, and
+    return how many rows each holds.
+
+    Stored scores of another month are archived under this run's label before they are replaced;
+    a month that runs again leaves the archive as it is. A store without scores is first given
+    those of the month before.
+    """
+    year, month = _month_params(year, month)
+    store = store or fresh_dir(spark, "reports")
+    r = Run(spark, root, year, month)
+    before = Run(spark, root, *previous_month(year, month))
+    t = r.tables
+    period = archive_period(year, month)
+    reports: dict[str, DataFrame] = {
+        "street_property_counts": st.street_property_counts(t.streets, t.property_links),
+        "authority_profile": r.profile,
+        "annual_new_connections": annual_new_connections(spark, root),
+    }
+    archived = {}
+    for region in wk.REGIONS:
+        works = r.works(region)
+        works.keep_lists(fresh_dir(spark, f"lists-{region}"))
+        scores, archive = f"{store}/impact_scores_{region}", f"{store}/archive_scores_{region}"
+        try:
+            spark.read.parquet(scores)
+        except AnalysisException:
+            replace_table(before.scores(region), scores)
+        previous = spark.read.parquet(scores)
+        # scores carry the clock of the run that made them
+        if previous.where(F.col("date_processed") == clock_column(r.clock)).isEmpty():
+            arc.archive_scores(previous, region, year, month, archive)
+        archived[f"archive_scores_{region}"] = archive
+        reports |= {
+            f"completed_works_{region}": works.completed(),
+            f"in_progress_works_{region}": works.in_progress(),
+            f"impact_scores_{region}": r.scores(region),
+            f"street_permit_details_{region}": rep.street_permit_details(works.enriched(), r.clock),
+        }
+    plain = r.works("england").plain()
+    reports |= {
+        "collaboration_overview": rep.collaboration_overview(plain, r.register),
+        "emergency_overview": rep.emergency_overview(plain, r.register),
+        "new_connections_overview": rep.new_connections_overview(plain, r.register),
+    }
+    for name, report in reports.items():
+        replace_table(report, f"{store}/{name}")
+    tables = {name: spark.read.schema(report.schema).parquet(f"{store}/{name}") for name, report in reports.items()}
+    for name, path in archived.items():
+        tables[name] = arc.archived(spark, path).where(F.col("period") == period)
+    counts = [table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, table in tables.items()]
+    return reduce(DataFrame.union, counts)
+
+
 # --- further reports ---------------------------------------------------------------------------
 
 def overdue_in_progress_works(spark, root, year=None, month=None) -> DataFrame:

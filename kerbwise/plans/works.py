@@ -220,6 +220,13 @@ class MonthlyWorks:
         self.lists = permit_lists(month_events, same_authority_exclusion=(region == "london"))
         self._frames: dict[tuple, DataFrame] = {}
 
+    def keep_lists(self, path: str) -> None:
+        """Store the shared aggregation at `path`, so that everything built on it from now on reads
+        that instead of the events."""
+        self.lists.write.mode("overwrite").parquet(path)
+        self.lists = self.lists.sparkSession.read.schema(self.lists.schema).parquet(path)
+        self._frames.clear()
+
     def plain(self, which: tuple[str, ...] = ("in_progress", "completed")) -> DataFrame:
         """Unenriched event rows of the chosen lists (with the `list` column)."""
         key = ("plain", which)
