@@ -1,8 +1,7 @@
 """Reports over the monthly work lists: drill-down, collaboration, emergency works and new connections.
 
 Sector reports join the full register again on the promoter's code number without deduplicating
-it, so a permit whose code is listed twice can count in two sectors (the register is broadcast
-behind a size check). Distinct-permit counts are two-level aggregations: first one row per
+it, so a permit whose code is listed twice can count in two sectors. Distinct-permit counts are two-level aggregations: first one row per
 (group keys, permit), then counts per group. That keeps the work map-side combinable and avoids
 the row multiplication Spark's `Expand` plan would need for several distinct counts at once.
 """

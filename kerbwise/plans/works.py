@@ -179,8 +179,8 @@ def enrich(rows: DataFrame, street_dim: DataFrame, licences: DataFrame, clock=No
     """Attach geometry, property count and promoter licences to work rows.
 
     `street_dim` has one row per street number (it grows with the data and is joined by shuffle,
-    or broadcast by AQE when it proves small); `licences` has one row per code number and is
-    broadcast behind a size check.
+    or broadcast by AQE when it proves small); `licences` has one row per code number,
+    which Spark broadcasts while it is small.
     """
     r = rows.withColumn("_street", street_number(F.col("usrn"))).withColumn(
         "_code", number_form(F.col("promoter_swa_code"))
