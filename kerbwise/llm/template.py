@@ -14,6 +14,8 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,36 +41,56 @@ _INLINE = frozenset(
     "sup time tt u var wbr br".split()
 )
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
+_MAIN_TAGS = frozenset("body main article".split())  # whatever their names say, they hold the page's text
+_ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|banners?|promo\w*|sponsor\w*|cookies?|consent|notices?|alerts?|newsletter|subscribe|"
     r"sidebar|comments?|respond|discussion|share|social|related|recommended|breadcrumbs?|menu|nav\w*|navigation|footer|"
-    r"header|masthead|popup|modal|widgets?|login|signup|search|complementary|contentinfo)(?:$|[-_ ])",
+    r"popup|modal|widgets?|login|signup|search|complementary|contentinfo)(?:$|[-_ ])",
     re.I,
 )
+_SITE_HEADER = re.compile(r"(?:^| )(?:(?:site|top|main|global)[-_]?)?(?:header|masthead)(?:$|[-_ ])", re.I)
 FREQUENT = 0.5  # share of a host's pages on which a template class stands, at least
 
 
-def _element(tag: str, attributes: str) -> str:
-    """A container's name in paths: its tag, classes and id without digits; `!` marks elements that
-    hold no main text."""
-    names = " ".join(filter(None, (v for m in _NAME.finditer(attributes) for v in m.groups())))
-    aside = tag in _ASIDE_TAGS or bool(_ASIDE_NAMES.search(names))
-    return ("!" if aside else "") + tag + re.sub(r"[\d/\s]+", ".", f" {names}" if names else "")
-
-
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """(container path, text) for every text block of a page, in page order, and (path, "") where a
-    container opens. A header is part of an article when it stands inside one."""
-    path: list[tuple[str, str]] = []
+class Element(NamedTuple):
+    """A container of a page; its parent is a place in the page's list of elements."""
+
+    path: str
+    parent: int
+    tag: str
+    role: str  # "aside", "maybe" for what only its names (or a form) make an aside, or ""
+
+
+@lru_cache(4096)
+def _name_and_role(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
+    """A container's name in paths (its tag, classes and id without digits) and its role. A header is
+    part of an article when it stands inside one."""
+    names = " ".join(" ".join(filter(None, (v for m in _NAME.finditer(attributes) for v in m.groups()))).split())
+    role = ""
+    if tag in _ASIDE_TAGS or (tag == "header" and not in_article):
+        role = "aside"
+    elif tag not in _MAIN_TAGS and (
+        tag == "form" or _ASIDE_NAMES.search(names) or (not in_article and _SITE_HEADER.search(names))
+    ):
+        role = "maybe"
+    return tag + re.sub(r"[\d/\s]+", ".", f" {names}" if names else ""), role
+
+
+def blocks(page: str) -> list[tuple[str, str]]:
+    """(container path, text) for every text block outside of asides, in page order, and (path, "")
+    where a container opens."""
+    elements = [Element("", 0, "", "")]
+    found: list[tuple[int, str]] = []
+    opened = [0]
     pieces: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            yield "/".join(name for _, name in path), text
+            found.append((opened[-1], text))
 
     for m in _MARKUP.finditer(page):
         pieces.append(entities.unescape(page[at : m.start()]))
@@ -78,21 +100,57 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             if tag == "br":
                 pieces.append(" ")
             continue
-        yield from flush()
-        if tag not in _CONTAINERS and tag != "header":
+        flush()
+        if tag not in _CONTAINERS:
             continue
+        tags = [elements[e].tag for e in opened]
         if m["close"]:
-            opened = [t for t, _ in path]
-            if tag in opened:
-                del path[len(opened) - 1 - opened[::-1].index(tag) :]
+            if tag in tags:
+                del opened[len(tags) - 1 - tags[::-1].index(tag) :]
         else:
-            name = _element(tag, m["attributes"])
-            if tag == "header" and not any(t == "article" for t, _ in path):
-                name = "!" + name.lstrip("!")
-            path.append((tag, name))
-            yield "/".join(n for _, n in path), ""
+            name, role = _name_and_role(tag, m["attributes"], "article" in tags)
+            above = elements[opened[-1]].path
+            elements.append(Element(f"{above}/{name}" if above else name, opened[-1], tag, role))
+            opened.append(len(elements) - 1)
+            found.append((opened[-1], ""))
     pieces.append(entities.unescape(page[at:]))
-    yield from flush()
+    flush()
+    aside = _asides(elements, found)
+    return [(elements[e].path, text) for e, text in found if not aside[e]]
+
+
+def _asides(elements: list[Element], found: list[tuple[int, str]]) -> list[bool]:
+    """Which elements are asides or lie in one. Names alone make no aside of an element that holds
+    most of the page's text, unless an article or main element with text stands beside it."""
+    aside = [False] * len(elements)
+    for e, element in enumerate(elements):
+        aside[e] = aside[element.parent] or element.role == "aside"
+    if not any(x.role == "maybe" for x in elements):
+        return aside
+    held = [0] * len(elements)
+    for e, text in found:
+        held[e] += 0 if aside[e] else len(text)
+    for e in range(len(elements) - 1, 0, -1):
+        held[elements[e].parent] += held[e]
+
+    def article_beside(e: int) -> bool:
+        above = {0, e}
+        up = e
+        while up:
+            up = elements[up].parent
+            above.add(up)
+        for a, element in enumerate(elements):
+            if element.tag in ("article", "main") and held[a] and a not in above:
+                while a not in above and not elements[a].role:
+                    a = elements[a].parent
+                if a in above and a != e:
+                    return True
+        return False
+
+    for e, element in enumerate(elements):
+        named = element.role == "maybe" and (2 * held[e] <= held[0] or article_beside(e))
+        aside[e] = aside[e] or aside[element.parent] or named
+    return aside
 
 
 def host(url: Column | str) -> Column:
@@ -112,7 +170,7 @@ def element_counts(pages: DataFrame) -> DataFrame:
                 for path, text in blocks(row["html"] or ""):
                     if not text:
                         opened[path] += 1
-                    elif "!" not in path:
+                    else:
                         parts = path.split("/")
                         for depth in range(1, len(parts) + 1):
                             chars["/".join(parts[:depth])] += len(text)
@@ -158,7 +216,7 @@ def main_slots(template: DataFrame) -> DataFrame:
     depth = F.size(F.split("path", "/"))
     outermost = F.when(F.col("rank") == 2, -depth).otherwise(depth)
     return (
-        template.where(~F.col("path").contains("!") & (F.col("chars") > 0))
+        template.where("chars > 0")
         .withColumn("share", share)
         .withColumn("rank", rank)
         .where("rank > 0")
@@ -171,7 +229,7 @@ def main_slots(template: DataFrame) -> DataFrame:
 def slot_text(page: str, slot: str | None) -> str:
     """Text of a page's main slot, one line per block. A page without its host's slot gives its own
     article or main element, or else everything outside dropped elements."""
-    found = [(path, text) for path, text in blocks(page) if text and "!" not in path]
+    found = [(path, text) for path, text in blocks(page) if text]
     inside = [t for p, t in found if slot and (p == slot or p.startswith(slot + "/"))]
     if not inside:
         inside = [t for p, t in found if re.search(r"(^|/)(article|main)\b", p)]

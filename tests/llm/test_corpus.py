@@ -153,6 +153,17 @@ def test_main_text_leaves_template_out(spark):
     assert (found[90], found[91], found[92]) == (("", 0), ("plain text", 10), ("", 0))
 
 
+@pytest.mark.parametrize(("body", "text"), [
+    ("<body class='single has-sidebar'><article class='post comments-open'><header class=entry-header><h1>Title</h1></header>"
+     "<p>Some text</article><div class=sidebar>much longer than the text of the article</div></body>", "Title\nSome text"),
+    ("<body><div class='page has-sidebar'><div class=entry-header>Title</div><p>A long enough text<div class=sidebar>aside</div></div>",
+     "Title\nA long enough text"),
+    ("<body><form id=all><article class='!wide'>Text</article><div id=comments>a comment longer than it</div></form>", "Text"),
+])
+def test_names_do_not_hide_the_main_text(body, text):
+    assert "\n".join(t for _, t in template.blocks(body) if t) == text
+
+
 def test_leaks_are_found_despite_edits(spark, docs):
     assert leaks.edit_distance_within("abcd", "xxabxdyy") == 1
     rng = random.Random(1)
