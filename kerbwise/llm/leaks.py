@@ -1,15 +1,16 @@
 """Benchmark passages inside documents, verbatim or slightly edited.
 
-Windows of words are embedded by random walks: at each step a walk notes the word it stands on and
-a random bit of that word decides whether it moves on. Strings at a small edit distance get walks
-that soon fall into step again, so their notes differ in few places. Keys made of a few sampled
-notes, repeated with other walks, therefore meet for nearly all passages within the edit limit.
-Every meeting is checked by the exact edit distance.
+An edited passage still has places where a few words close to each other are unchanged. Keys are
+therefore made of three different words and their distances, for every choice of three within
+`SPAN` words, at every word of passages and documents. Where a key meets, the exact edit distance
+decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,48 +19,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwise.llm.storage import stored
-from kerbwise.llm.words import mix, strings, text_blocks, words
+from kerbwise.llm.words import Words, strings, text_blocks, words
 from kerbwise.sources.tables import Tables
 
-REPETITIONS = 6
-SAMPLES = 6  # notes per key
+SPAN = 7  # words within which those of a key lie
 MAX_EDITS = 0.1  # edits per character of a passage
-FILTER_BITS = 1 << 24  # size of the key filter that tasks carry, 2 MB
-# (least words of a passage, window width, distance of windows in documents): whatever the position
-# of a passage, some document window lies wholly inside it and starts at one of its words; from seven
-# words on also when the first and last word are run together with the text around
-SHAPES = ((14, 9, 4), (7, 4, 2), (3, 3, 1), (2, 2, 1), (1, 1, 1))
-
-
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """One 64-bit key per window and repetition."""
-    steps = 2 * width
-    for repetition in range(REPETITIONS):
-        seed = np.uint64(width * 1000 + repetition + 1)
-        noted = np.random.default_rng(int(seed)).permutation(steps)[:SAMPLES]
-        bits = mix(hashes ^ mix(np.array([seed], np.uint64)))
-        moved = np.zeros(len(starts), np.int64)
-        key = np.full(len(starts), seed, np.uint64)
-        for step in range(int(noted.max()) + 1):
-            at = starts + np.minimum(moved, width - 1)
-            if step in noted:
-                key = (key ^ np.where(moved < width, hashes[at], np.uint64(0))) * np.uint64(0xD6E8FEB86659FD93)
-                key ^= key >> np.uint64(32)
-            moved += ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        yield key.view(np.int64)
-
-
-def _windows(rows: np.ndarray, width: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word index, and place in its text, of every window of `width` words that starts at a multiple
-    of `distance`."""
+FILTER_BITS = 1 << 24  # a power of two: size of the key filter that tasks carry, 2 MB
+FILTER_SHIFTS = (0, 24)  # the parts of a key that name its bits
+SHAPES = ((7, 3), (3, 2), (1, 1))  # (least words of a passage, words per key)
+
+
+def word_keys(found: Words, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every choice of distances within `SPAN`: the 64-bit keys of `count` words that start at each
+    word, and whether these words are different ones of one text."""
+    hashes, rows = found.hashes, found.rows
+    n = len(hashes)
+    factors = [pow(0xD6E8FEB86659FD93, i, 1 << 64) for i in range(count)]
+    terms = [hashes * np.uint64(f) for f in factors]
+    differ = {d: (hashes[:-d] != hashes[d:]) & (rows[:-d] == rows[d:]) for d in range(1, SPAN if count > 1 else 1)}
+    for chosen in combinations(range(1, SPAN), count - 1):
+        distances = (0, *chosen)
+        m = n - distances[-1]
+        if m <= 0:
+            continue
+        key = terms[0][:m] + np.uint64(sum(d * SPAN**i for i, d in enumerate((count, *chosen))) * factors[-1] % (1 << 64))
+        for term, d in zip(terms[1:], chosen, strict=True):
+            key += term[d : d + m]
+        fits = np.ones(m, bool)
+        for a, b in combinations(distances, 2):
+            fits &= differ[b - a][a : a + m]
+        yield key.view(np.int64), fits
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Every word's place in its text."""
     counts = np.bincount(rows) if len(rows) else np.zeros(0, np.int64)
-    place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
-    starts = np.flatnonzero((place % distance == 0) & (place + width <= counts[rows]))
-    return starts, place[starts]
+    return np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
 
 
 def passage_keys(benchmark: DataFrame) -> DataFrame:
-    """(key, item_id, shape, place) for every window of every passage."""
+    """(key, item_id, shape, place) for every key of every passage. Passages that lack enough
+    different words get keys of fewer words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,16 +68,18 @@ def passage_keys(benchmark: DataFrame) -> DataFrame:
                 found = words(block)
                 sizes = np.bincount(found.rows, minlength=block.last - block.first)
                 shape = np.array([next((i for i, s in enumerate(SHAPES) if n >= s[0]), -1) for n in sizes])
-                for i, (_, width, _) in enumerate(SHAPES):
-                    starts, place = _windows(found.rows, width, 1)
-                    own = shape[found.rows[starts]] == i
-                    starts, place = starts[own], place[own]
-                    for key in walk_keys(found.hashes, starts, width) if len(starts) else ():
+                place = _places(found.rows)
+                for i, (_, count) in enumerate(SHAPES):
+                    keyed = np.zeros(len(shape), bool)
+                    for key, fits in word_keys(found, count) if (shape == i).any() else ():
+                        at = np.flatnonzero(fits & (shape[found.rows[: len(key)]] == i))
+                        keyed[found.rows[at]] = True
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(key), pa.array(items[block.first + found.rows[starts]], pa.int64()),
-                             pa.array(np.full(len(starts), i, np.int32)), pa.array(place)],
+                            [pa.array(key[at]), pa.array(items[block.first + found.rows[at]], pa.int64()),
+                             pa.array(np.full(len(at), i, np.int32)), pa.array(place[at])],
                             names=["key", "item_id", "shape", "place"],
                         )
+                    shape[(shape == i) & ~keyed] += 1
 
     return benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").mapInArrow(
         keys, "key long, item_id long, shape int, place long"
@@ -85,10 +87,10 @@ def passage_keys(benchmark: DataFrame) -> DataFrame:
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bit array of `FILTER_BITS` with a bit set for every key; its size is fixed."""
-    bit = F.pmod("key", F.lit(FILTER_BITS))
-    cells = keys.groupBy(F.shiftright(bit, 5).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 31 as int))")).alias("bits")
+    """Bit array of `FILTER_BITS` with two bits set for every key; its size is fixed."""
+    bit = F.explode(F.array(*(F.pmod(F.shiftright("key", n), F.lit(FILTER_BITS)) for n in FILTER_SHIFTS)))
+    cells = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")
     )
     table = np.zeros(FILTER_BITS // 32, np.uint32)
     for row in cells.collect():
@@ -96,8 +98,14 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def _marked(table: np.ndarray, keys: np.ndarray, shift: int) -> np.ndarray:
+    """Whether one of the two bits of each key is set."""
+    bit = (keys >> shift) & (FILTER_BITS - 1)
+    return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) != 0
+
+
 def document_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, doc_id, at) for windows of documents whose key may be a passage's."""
+    """(key, doc_id, at) for keys of documents that may be a passage's."""
     shapes = [r["shape"] for r in keys.select("shape").distinct().collect()]
     table = key_filter(keys)
 
@@ -106,13 +114,13 @@ def document_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for block in text_blocks(pc.utf8_lower(batch["text"])):
                 found = words(block)
-                for _, width, distance in (SHAPES[i] for i in shapes):
-                    starts, place = _windows(found.rows, width, distance)
-                    for key in walk_keys(found.hashes, starts, width) if len(starts) else ():
-                        bit = key % FILTER_BITS
-                        hit = np.flatnonzero((table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1)
+                place = _places(found.rows)
+                for _, count in (SHAPES[i] for i in shapes):
+                    for key, fits in word_keys(found, count):
+                        at = np.flatnonzero(fits & _marked(table, key, FILTER_SHIFTS[0]))
+                        at = at[_marked(table, key[at], FILTER_SHIFTS[1])]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(key[hit]), pa.array(ids[block.first + found.rows[starts[hit]]], pa.int64()), pa.array(place[hit])],
+                            [pa.array(key[at]), pa.array(ids[block.first + found.rows[at]], pa.int64()), pa.array(place[at])],
                             names=["key", "doc_id", "at"],
                         )
 
@@ -141,10 +149,15 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
-def best_match(text: str, passage: str, places: list[int]) -> int:
-    """Least edit distance of a passage to a document around the word places where it may start.
-    Both are lower-cased with single spaces."""
-    said, wanted = text.lower().encode().split(), passage.lower().encode().split()
+@lru_cache(64)
+def _words_of(text: str) -> list[bytes]:
+    return text.lower().encode().split()
+
+
+def best_match(text: str, passage: str, places: list[int], limit: int) -> int | None:
+    """Least edit distance of a passage to a document around the word places where it may start, None
+    if it is certainly above the limit. Both are lower-cased with single spaces."""
+    said, wanted = _words_of(text), _words_of(passage)
     n = len(wanted)
     regions: list[list[int]] = []
     for place in sorted(places):
@@ -153,7 +166,16 @@ def best_match(text: str, passage: str, places: list[int]) -> int:
         else:
             regions.append([max(place - n // 4 - 1, 0), place + n + n // 4 + 1])
     target = b" ".join(wanted).decode()
-    return min(edit_distance_within(target, b" ".join(said[a:b]).decode()) for a, b in regions)
+    grams = [target[i : i + 4] for i in range(len(target) - 3)]
+    best = None
+    for a, b in regions:
+        region = b" ".join(said[a:b]).decode()
+        # an edit changes at most four of the passage's runs of four characters
+        there = {region[i : i + 4] for i in range(len(region) - 3)}
+        if sum(map(there.__contains__, grams)) >= len(grams) - 4 * limit:
+            edits = edit_distance_within(target, region)
+            best = edits if best is None else min(best, edits)
+    return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
@@ -176,7 +198,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
 
     def distances(texts: pa.Array, passages: pa.Array, places: pa.Array) -> pa.Array:
         rows = zip(strings(texts), strings(passages), places.to_pylist(), strict=True)
-        return pa.array([best_match(*row) for row in rows], pa.int64())
+        return pa.array([best_match(t, p, at, int(max_edits * len(p))) for t, p, at in rows], pa.int64())
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text")

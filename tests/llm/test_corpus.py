@@ -176,6 +176,23 @@ def test_leaks_are_found_despite_edits(spark, docs):
     assert leaks.without_leaks(corpus, benchmark).where("doc_id >= 1000").count() == 20 - len(found)
 
 
+def test_short_passages_are_found_at_the_edit_limit(spark):
+    rng = random.Random(2)
+
+    def edited(text: str) -> str:  # deliberately corrupted text, made up for this test
+        chars = list(text)
+        for at in rng.sample(range(len(chars)), int(leaks.MAX_EDITS * len(chars))):
+            chars[at] = rng.choice(["", "x", chars[at] + "x"])
+        return "".join(chars)
+
+    items = [(n, " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(rng.randint(15, 20)))) for n in range(300)]
+    items += [(300, "no " * 20)]
+    corpus = [(n, f"some words before {edited(text) if n < 300 else text} and after it") for n, text in items]
+    found = leaks.find_leaks(spark.createDataFrame(corpus, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    same = {r.doc_id for r in found.where("doc_id = item_id").collect()}
+    assert len(same) >= 0.95 * len(items) and 300 in same
+
+
 def test_sources_reach_their_targets(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 5), ("d", 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixture.source_targets(sizes).collect()}
