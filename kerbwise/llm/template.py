@@ -1,27 +1,16 @@
-"""Main text of web pages by deducing the template that the pages of a host share.
-
-Markup elements are told apart by their path of containers. Elements whose numbers of occurrences
-agree on every page of a host (their occurrence vectors are equal) form an equivalence class; the
-classes found on most pages make up the host's template, nested as their paths are. What stands
-between the template's elements are slots. Slots of menus, adverts and the like are dropped by
-their role, the slot that holds the text is the host's main slot, and its blocks are each page's
-text.
-"""
+"""Main text of web pages: all text outside of menus, adverts and the like."""
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwise.llm.storage import stored
 from kerbwise.llm.words import strings
 from kerbwise.sources.tables import Tables
 
@@ -50,7 +39,6 @@ _ASIDE_NAMES = re.compile(
     re.I,
 )
 _SITE_HEADER = re.compile(r"(?:^| )(?:(?:site|top|main|global)[-_]?)?(?:header|masthead)(?:$|[-_ ])", re.I)
-FREQUENT = 0.5  # share of a host's pages on which a template class stands, at least
 
 
 class Element(NamedTuple):
@@ -153,101 +141,20 @@ def _asides(elements: list[Element], found: list[tuple[int, str]]) -> list[bool]
     return aside
 
 
-def host(url: Column | str) -> Column:
-    """Lower-case host of a URL; empty for null and unusual ones."""
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]+)", 1)), F.lit(""))
-
-
-def element_counts(pages: DataFrame) -> DataFrame:
-    """Per page and element path: host, path, page (a number standing for it), how often the element
-    occurs and how many characters of possible main text it holds."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple[str, str, int, int, int]] = []
-            for row in batch.to_pylist():
-                opened, chars = Counter(), Counter()
-                for path, text in blocks(row["html"] or ""):
-                    if not text:
-                        opened[path] += 1
-                    else:
-                        parts = path.split("/")
-                        for depth in range(1, len(parts) + 1):
-                            chars["/".join(parts[:depth])] += len(text)
-                rows += ((row["host"], path, row["page"], n, chars[path]) for path, n in opened.items())
-            yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, r, strict=True)) for r in rows], schema=_COUNTS)
-
-    return pages.select(
-        host("url").alias("host"), F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 31)).alias("page"), "html"
-    ).mapInArrow(counted, "host string, path string, page long, occurrences long, chars long")
-
-
-_COUNTS = pa.schema([
-    ("host", pa.string()), ("path", pa.string()), ("page", pa.int64()), ("occurrences", pa.int64()), ("chars", pa.int64())
-])
-
-
-def templates(pages: DataFrame) -> DataFrame:
-    """The template of every host: host, path, class (a digest of the occurrence vector), pages and
-    chars. Vectors are digested as sums over pages, so they are combined before the shuffle and no
-    host's pages meet in one task."""
-    vectors = element_counts(pages).groupBy("host", "path").agg(
-        F.count("*").alias("pages"),
-        F.sum("occurrences").alias("total"),
-        F.sum((F.col("page") * F.col("occurrences")).cast("decimal(38,0)")).alias("vector"),
-        F.sum("chars").alias("chars"),
-    )
-    # the most widespread element stands on every page that has markup
-    most = Window.partitionBy("host")
-    return (
-        vectors.withColumn("class", F.xxhash64("pages", "total", "vector"))
-        .withColumn("frequent", F.col("pages") >= FREQUENT * F.max("pages").over(most))
-        .where("frequent")
-        .select("host", "path", "class", "pages", "chars")
-    )
-
-
-def main_slots(template: DataFrame) -> DataFrame:
-    """The main slot of every host: (host, slot). An article or main element that holds at least
-    half of the text comes first, then the innermost element that holds nearly all of it."""
-    tag = F.regexp_extract("path", r"([^/]*)$", 1)
-    share = F.col("chars") / F.greatest(F.max("chars").over(Window.partitionBy("host")), F.lit(1))
-    rank = F.when(tag.rlike(r"^(article|main)\b") & (F.col("share") >= 0.5), 2).when(F.col("share") >= 0.95, 1).otherwise(0)
-    depth = F.size(F.split("path", "/"))
-    outermost = F.when(F.col("rank") == 2, -depth).otherwise(depth)
-    return (
-        template.where("chars > 0")
-        .withColumn("share", share)
-        .withColumn("rank", rank)
-        .where("rank > 0")
-        .groupBy("host")
-        .agg(F.max(F.struct("rank", outermost.alias("depth"), "chars", "path")).alias("best"))
-        .select("host", F.col("best.path").alias("slot"))
-    )
-
-
-def slot_text(page: str, slot: str | None) -> str:
-    """Text of a page's main slot, one line per block. A page without its host's slot gives its own
-    article or main element, or else everything outside dropped elements."""
-    found = [(path, text) for path, text in blocks(page) if text]
-    inside = [t for p, t in found if slot and (p == slot or p.startswith(slot + "/"))]
-    if not inside:
-        inside = [t for p, t in found if re.search(r"(^|/)(article|main)\b", p)]
-    return "\n".join(inside or [t for _, t in found])
+def page_text(page: str) -> str:
+    """Text of a page without asides, one line per block."""
+    return "\n".join(text for _, text in blocks(page) if text)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (empty if there is none) and n_chars (code points). Null
     pages count as empty, pages without a host as one host. Other columns are ignored."""
 
-    def extract(documents: pa.Array, slots: pa.Array) -> pa.Array:
-        pairs = zip(strings(documents), slots.to_pylist(), strict=True)
-        return pa.array([slot_text(page, slot) for page, slot in pairs], pa.string())
+    def extract(documents: pa.Array) -> pa.Array:
+        return pa.array(map(page_text, strings(documents)), pa.string())
 
     return (
-        pages.select("page_id", "url", "html", host("url").alias("host"))
-        .join(stored(main_slots(templates(pages)), "main-slots"), "host", "left")
-        .select("page_id", "url", F.arrow_udf(extract, "string")("html", "slot").alias("text"))
+        pages.select("page_id", "url", F.arrow_udf(extract, "string")("html").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
 

@@ -164,6 +164,18 @@ def test_names_do_not_hide_the_main_text(body, text):
     assert "\n".join(t for _, t in template.blocks(body) if t) == text
 
 
+def test_text_around_the_longest_element_is_kept(spark):
+    def page(n: int) -> tuple:
+        more = f"<p>Part {n}" * (200 if n == 1 else 1)
+        return n, f"http://h.example/{n}", (
+            f"<body><div class=post><h1>Title {n}</h1><p>Lead {n}</p><div class=entry>{more}</div></div>"
+            f"<article>Half {n}</article><section>Other half {n}</section></body>")
+
+    pages = spark.createDataFrame([page(n) for n in range(6)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in template.main_text(pages).collect()}
+    assert found[2] == "Title 2\nLead 2\nPart 2\nHalf 2\nOther half 2"
+
+
 def test_leaks_are_found_despite_edits(spark, docs):
     assert leaks.edit_distance_within("abcd", "xxabxdyy") == 1
     rng = random.Random(1)
