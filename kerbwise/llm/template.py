@@ -1,16 +1,27 @@
-"""Main text of web pages: all text outside of menus, adverts and the like."""
+"""Main text of web pages by deducing the template that the pages of a host share.
+
+Markup elements are told apart by their path of containers, texts by their path and wording. Those
+whose numbers of occurrences agree on every page of a host (their occurrence vectors are equal) form
+an equivalence class; texts that are in one class with an element around them are constant.
+Elements that hold only constant texts belong to the template, all others have slots. Slots of menus,
+adverts and the like are dropped by their role; all other slots are the page's text.
+"""
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwise.llm.storage import stored
 from kerbwise.llm.words import strings
 from kerbwise.sources.tables import Tables
 
@@ -39,6 +50,9 @@ _ASIDE_NAMES = re.compile(
     re.I,
 )
 _SITE_HEADER = re.compile(r"(?:^| )(?:(?:site|top|main|global)[-_]?)?(?:header|masthead)(?:$|[-_ ])", re.I)
+FREQUENT = 0.5  # share of a host's pages on which a template class stands, at least
+LEAST_PAGES = 3  # two pages with the same text may be copies
+TEMPLATE_CHARS = 200  # constant text that is dropped also from pages with less text of their own
 
 
 class Element(NamedTuple):
@@ -141,20 +155,112 @@ def _asides(elements: list[Element], found: list[tuple[int, str]]) -> list[bool]
     return aside
 
 
-def page_text(page: str) -> str:
-    """Text of a page without asides, one line per block."""
-    return "\n".join(text for _, text in blocks(page) if text)
+def host(url: Column | str) -> Column:
+    """Lower-case host of a URL; empty for null and unusual ones."""
+    return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]+)", 1)), F.lit(""))
+
+
+def _token(path: str, text: str) -> int:
+    """Number of a text at a path."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def occurrences(pages: DataFrame) -> DataFrame:
+    """How often each element and each text stands on each page: host, path, token (null for the
+    element itself), page (a number standing for it) and n. The whole page is the element with the
+    empty path."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[], [], [], [], []]
+            for row in batch.to_pylist():
+                found = Counter((path, _token(path, text) if text else None) for path, text in blocks(row["html"] or ""))
+                if found:
+                    found["", None] = 1
+                for (path, token), n in found.items():
+                    for column, value in zip(columns, (row["host"], path, token, row["page"], n), strict=True):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _OCCURRENCES.types, strict=True)], schema=_OCCURRENCES)
+
+    return pages.select(
+        host("url").alias("host"), F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 31)).alias("page"), "html"
+    ).mapInArrow(counted, "host string, path string, token long, page long, n long")
+
+
+_OCCURRENCES = pa.schema([
+    ("host", pa.string()), ("path", pa.string()), ("token", pa.int64()), ("page", pa.int64()), ("n", pa.int64())
+])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """The constant texts of every host's template: (host, texts), as numbers.
+
+    Elements and texts with equal occurrence vectors form a class. A text is the template's if an
+    element around it is of its class, so that it stands once in each of them, and if the class is on
+    at least `FREQUENT` of the host's pages. Vectors are digested as sums over pages, so they are
+    combined before the shuffle and no host's pages meet in one task.
+    """
+    vectors = (
+        occurrences(pages).groupBy("host", "path", "token")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("n").alias("total"),
+            F.sum((F.col("page") * F.col("n")).cast("decimal(38,0)")).alias("vector"),
+        )
+        .where(F.col("pages") >= LEAST_PAGES)
+        .withColumn("class", F.xxhash64("pages", "total", "vector"))
+    )
+    vectors = stored(vectors.select("host", "path", "token", "pages", "class"), "template-classes")
+    elements = vectors.where("token is null")
+    hosts = elements.where("path = ''").select("host", F.col("pages").alias("all_pages"))
+    around = (
+        elements.join(hosts, "host").where(F.col("pages") >= FREQUENT * F.col("all_pages"))
+        .select("host", "class", F.col("path").alias("around"))
+    )
+    return (
+        vectors.where("token is not null")
+        .join(around, ["host", "class"])
+        .where("around = '' or path = around or startswith(path, concat(around, '/'))")
+        .groupBy("host")
+        .agg(F.collect_set("token").alias("texts"))
+    )
+
+
+def slot_text(page: str, constant: frozenset[int]) -> str:
+    """Text of a page, one line per block, without asides and without elements that hold nothing but
+    the template's constant texts. A page that holds far more constant than other text is a copy of
+    its neighbours and keeps all of it."""
+    opened: Counter[str] = Counter()
+    found: list[tuple[tuple[str, int], str]] = []  # element, as its path and number there, and text
+    slots: set[tuple[str, int]] = set()
+    for path, text in blocks(page):
+        if not text:
+            opened[path] += 1
+            continue
+        element = path, opened[path]
+        found.append((element, text))
+        if not constant or _token(path, text) not in constant:
+            slots.add(element)
+    own = [text for element, text in found if element in slots]
+    own_chars, all_chars = sum(map(len, own)), sum(len(t) for _, t in found)
+    if not own or all_chars - own_chars > max(own_chars, TEMPLATE_CHARS):
+        own = [t for _, t in found]
+    return "\n".join(own)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (empty if there is none) and n_chars (code points). Null
     pages count as empty, pages without a host as one host. Other columns are ignored."""
+    template = stored(template_texts(pages), "template-texts")
 
-    def extract(documents: pa.Array) -> pa.Array:
-        return pa.array(map(page_text, strings(documents)), pa.string())
+    def extract(documents: pa.Array, constant: pa.Array) -> pa.Array:
+        pairs = zip(strings(documents), constant.to_pylist(), strict=True)
+        return pa.array([slot_text(page, frozenset(texts or ())) for page, texts in pairs], pa.string())
 
     return (
-        pages.select("page_id", "url", F.arrow_udf(extract, "string")("html").alias("text"))
+        pages.select("page_id", "url", "html", host("url").alias("host"))
+        .join(template, "host", "left")
+        .select("page_id", "url", F.arrow_udf(extract, "string")("html", "texts").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
 

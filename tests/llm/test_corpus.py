@@ -176,6 +176,15 @@ def test_text_around_the_longest_element_is_kept(spark):
     assert found[2] == "Title 2\nLead 2\nPart 2\nHalf 2\nOther half 2"
 
 
+def test_constant_text_of_a_template_is_dropped(spark):
+    pages = [(n, "http://h.example/", f"<body><div class=box>Follow us</div><div><h1>Title {n}</h1><p>Text</div></body>") for n in range(6)]
+    copies = [(n, "http://c.example/", f"<body><div>{'The same long text. ' * 20}</div><p>{n}</body>") for n in range(20, 25)]
+    made = spark.createDataFrame([*pages, *copies], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in template.main_text(made).collect()}
+    assert found[2] == "Title 2\nText"
+    assert found[20].startswith("The same long text.")
+
+
 def test_leaks_are_found_despite_edits(spark, docs):
     assert leaks.edit_distance_within("abcd", "xxabxdyy") == 1
     rng = random.Random(1)
