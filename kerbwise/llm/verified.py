@@ -37,16 +37,14 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
     return connected_components(ties, "node", "hub")
 
 
-def verified_links(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between nodes of one group whose sets of `width`-word shingles satisfy
-    100 * intersection >= percent * union; enough of them to connect whatever is connected.
-
-    `texts` has a row (node, text) per node at least; rows of other nodes are ignored.
-    """
+def task_members(groups: DataFrame) -> DataFrame:
+    """(node, component, task): the task groups in which the nodes of candidate groups are compared.
+    Small candidate groups share them, about `BLOCK` nodes to each however many nodes there are."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     spread = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    members = (
+    tasks = max(BLOCK, -(-groups.count() // BLOCK))
+    return (
         groups.join(sizes, "component")
         .withColumn("blocks", blocks)
         .withColumn("block", spread)
@@ -55,13 +53,21 @@ def verified_links(groups: DataFrame, texts: DataFrame, width: int, percent: int
         .select(
             "node",
             "component",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(BLOCK))).otherwise(
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
                 F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
             ).alias("task"),
         )
     )
+
+
+def verified_links(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of one group whose sets of `width`-word shingles satisfy
+    100 * intersection >= percent * union; enough of them to connect whatever is connected.
+
+    `texts` has a row (node, text) per node at least; rows of other nodes are ignored.
+    """
     # stored, so that the planner knows its size and few candidates cause no shuffle of all texts
-    rows = texts.join(stored(members, "candidates"), "node").select("task", "component", "node", "text")
+    rows = texts.join(stored(task_members(groups), "candidates"), "node").select("task", "component", "node", "text")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("component").combine_chunks()

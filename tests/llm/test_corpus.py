@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from kerbwise.llm import leaks, minhash, mixture, quality, repeats, set_join, template, token_table, warc
+from kerbwise.llm import leaks, minhash, mixture, quality, repeats, set_join, template, token_table, verified, warc
 from kerbwise.llm.chat import escape, read_turns, render, render_conversations, unescape
 
 WORDS = [a + b for a in "bcdfghjklm" for b in ("a", "eno", "iti", "oru")]
@@ -66,6 +66,12 @@ def test_similar_documents_equal_brute_force(docs, rows, width, percent):
     assert Counter((r.doc_id, r.n_shingles) for r in found) == Counter((r[0], len(_shingles(r[1], width))) for r in rows)
 
 
+def test_task_groups_grow_in_number_and_not_in_size(spark):
+    pairs = spark.range(4 * verified.BLOCK**2).selectExpr("id as node", "id - id % 2 as component")
+    sizes = [r["count"] for r in verified.task_members(pairs).groupBy("task").count().collect()]
+    assert sum(sizes) == 4 * verified.BLOCK**2 and max(sizes) < 2 * verified.BLOCK
+
+
 def test_fingerprints_estimate_similarity(docs, rows):
     assert Counter(map(tuple, minhash.near_duplicates(docs).collect())) == _classes(rows, 5, 80)
     pairs = docs.alias("a").join(docs.alias("b")).selectExpr("a.text as a", "b.text as b").withColumn("pa", minhash.fingerprint("a"))
