@@ -23,15 +23,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies (five-word shingles,
-    similarity 0.8); of repeated rows one stays, and rows without an id all stay."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id")
-    others = F.struct(*(c for c in docs.columns if c != "doc_id"))
-    return (
-        kept.agg(F.min(others).alias("row")).select("doc_id", "row.*")
-        .select(*docs.columns)
-        .union(docs.where("doc_id is null"))
+    similarity 0.8); of repeated rows one stays. Rows are told apart by id and text, so different
+    texts may share an id or have none."""
+    key = F.xxhash64("doc_id", "text").alias("key")
+    classes = similar_documents(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    first = (
+        docs.select(key, "doc_id").join(classes.distinct(), "key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+        .select("first.key")
     )
+    rows = docs.select(key, F.struct(*docs.columns).alias("row")).join(first, "key", "left_semi")
+    return rows.groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -249,6 +249,14 @@ def test_quality_classifier_on_held_out_rows(spark):
     assert quality.classify(docs, labels.where("false")).where("keep").count() == 601
 
 
+def test_distinct_texts_stay_when_ids_clash_or_are_missing(spark):
+    a, b, c = (" ".join(random.Random(n).choices(WORDS, k=60)) for n in range(3))
+    rows = [(1, a), (2, a + " end"), (2, b), (2, b), (None, c), (None, a), (3, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, corpus_pipeline.keep_distinct(spark, docs, "").collect()))
+    assert kept == Counter([(1, a), (2, b), (None, c), (3, None), (4, None)])
+
+
 def test_pipeline_runs_on_small_tables(spark, docs, tmp_path):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
