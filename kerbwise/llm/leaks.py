@@ -214,9 +214,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark passage is found."""
-    found = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents in which no benchmark passage is found. Texts are searched whatever their ids."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = stored(find_leaks(texts, benchmark).select(F.col("doc_id").alias("leaking")).distinct(), "leaking-documents")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["leaking"], "left_anti")
 
 
 def leaked_passages(spark: SparkSession, root: str) -> DataFrame:

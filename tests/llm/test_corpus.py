@@ -203,6 +203,13 @@ def test_leaks_are_found_despite_edits(spark, docs):
     assert leaks.without_leaks(corpus, benchmark).where("doc_id >= 1000").count() == 20 - len(found)
 
 
+def test_leaks_without_an_id_are_dropped(spark):
+    passage = " ".join(random.Random(4).choices(WORDS, k=30))
+    docs = spark.createDataFrame([(None, f"a {passage} b"), (None, "clean text"), (1, "other"), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert {r.text for r in leaks.without_leaks(docs, benchmark).collect()} == {"clean text", "other", None}
+
+
 def test_short_passages_are_found_at_the_edit_limit(spark):
     rng = random.Random(2)
 
