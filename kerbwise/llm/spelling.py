@@ -73,12 +73,10 @@ def scan(queries: np.ndarray, sizes: np.ndarray, listed: np.ndarray, shared: int
     common = np.append(-1, different.argmax(axis=1))  # letters in common with the word before
     # Words with an equal prefix form one range. Each query starts at the range of its own half.
     ranges = np.flatnonzero(common < shared)
-    prefixes = np.ascontiguousarray(listed[ranges, :shared]).view(f"V{4 * shared}").ravel()
-    own = np.ascontiguousarray(queries[:, :shared]).view(f"V{4 * shared}").ravel()
-    _, at = np.unique(np.concatenate([prefixes, own]), return_inverse=True)
+    _, at = np.unique(np.concatenate([listed[ranges, :shared], queries[:, :shared]]), axis=0, return_inverse=True)
     place = np.full(at.max() + 1, -1)
-    place[at[: len(prefixes)]] = np.arange(len(prefixes))
-    node = place[at[len(prefixes) :]]
+    place[at[: len(ranges)]] = np.arange(len(ranges))
+    node = place[at[len(ranges) :]]
     query = np.flatnonzero(node >= 0)
     node = node[query]
     # Edits to turn the prefix of a range into the query's first depth - 1, depth and depth + 1 letters.
@@ -163,9 +161,9 @@ def spelling_groups(counts: DataFrame) -> DataFrame:
 
     A word's form is its most frequent near word if that occurs `FORM_RATIO` times as often, else
     null. The root is where following forms ends, the word itself if it has none. Repeated words are
-    added up, null words left out.
+    added up, null and empty words left out.
     """
-    counts = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stored(counts.where("word != ''").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     is_form = F.col("nearest.n") >= FORM_RATIO * F.col("n")
     formed = stored(
         counts.join(near_words(counts), "word", "left").select(
