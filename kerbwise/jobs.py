@@ -12,7 +12,8 @@ under the session's shared checkpoint folder, and return what they stored.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import cached_property, reduce
+from collections.abc import Callable
+from functools import cached_property, reduce, wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from .plans import timing as tm
 from .plans import works as wk
 from .schemas import EVENT_SCHEMA
 from .session import fresh_dir
-from .sinks.tables import replace_partitions, replace_table
+from .sinks.tables import read_table, replace_partitions, replace_table
 from .sources import documents as docs_src
 from .sources.tables import Tables
 from .streaming import ingest as sing
@@ -123,8 +124,44 @@ def _month_params(year, month):
     return (DEFAULT_YEAR if year is None else year, DEFAULT_MONTH if month is None else month)
 
 
+def _archive_stored_scores(region: str) -> Callable:
+    """Archives the region's stored scores of another run, under this run's label, before they are
+    replaced. A month that runs again leaves the archive as it is."""
+    def archive(spark: SparkSession, store: str, year=None, month=None, clock=None) -> None:
+        year, month = _month_params(year, month)
+        try:
+            previous = read_table(spark, f"{store}/impact_scores_{region}")
+        except AnalysisException:  # no scores stored yet
+            return
+        # scores carry the clock of the run that made them
+        if previous.where(F.col("date_processed") == clock_column(clock or scheduled_run_clock(year, month))).isEmpty():
+            arc.archive_scores(previous, region, year, month, f"{store}/archive_scores_{region}")
+
+    return archive
+
+
+def stored_report(*order: str, before: Callable | None = None) -> Callable:
+    """A job whose result replaces the stored table of its name, `<store>/<name>`, and is read back
+    from it, sorted by `order` if given. `before` runs first, with the store and the job's arguments."""
+    def store_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(compute)
+        def job(spark: SparkSession, root: str, *args, store: str | None = None, **kwargs) -> DataFrame:
+            report = compute(spark, root, *args, **kwargs)
+            store = store or fresh_dir(spark, "reports")
+            if before is not None:
+                before(spark, store, *args, **kwargs)
+            table = replace_table(report, f"{store}/{compute.__name__}")
+            return rep.sort_report(table, order) if order else table
+
+        job.compute = compute
+        return job
+
+    return store_result
+
+
 # --- dimensions and register -------------------------------------------------------------------
 
+@stored_report()
 def load_organisations(spark: SparkSession, root: str, clock=None) -> DataFrame:
     """Cleaned 18-column register."""
     return Run(spark, root, clock=clock).register
@@ -189,26 +226,31 @@ def check_unique_profile_codes(spark: SparkSession, root: str) -> DataFrame:
 
 # --- monthly work lists ------------------------------------------------------------------------
 
+@stored_report()
 def completed_works_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """One enriched row per permit completed in the reporting month."""
     return Run(spark, root, *_month_params(year, month), clock).works("england").completed()
 
 
+@stored_report()
 def in_progress_works_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """One enriched row per permit in progress in the reporting month and not completed in it."""
     return Run(spark, root, *_month_params(year, month), clock).works("england").in_progress()
 
 
+@stored_report()
 def completed_works_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """The completed list restricted to London's highway authorities."""
     return Run(spark, root, *_month_params(year, month), clock).works("london").completed()
 
 
+@stored_report()
 def in_progress_works_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """The in-progress list for London; only a completion under the same authority removes a permit."""
     return Run(spark, root, *_month_params(year, month), clock).works("london").in_progress()
 
 
+@stored_report()
 def annual_new_connections(spark, root, year: int = 2024, clock=None) -> DataFrame:
     """Completed new service connections of a year's monthly files, one enriched row per permit."""
     r = Run(spark, root, year, 12, clock)
@@ -217,11 +259,13 @@ def annual_new_connections(spark, root, year: int = 2024, clock=None) -> DataFra
 
 # --- impact scores -----------------------------------------------------------------------------
 
+@stored_report(before=_archive_stored_scores("england"))
 def impact_scores_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """Raw and network-weighted disruption per street for the reporting month (the flagship)."""
     return Run(spark, root, *_month_params(year, month), clock).scores("england")
 
 
+@stored_report(before=_archive_stored_scores("london"))
 def impact_scores_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """Street scores over the London lists, weighted against the national busiest network."""
     return Run(spark, root, *_month_params(year, month), clock).scores("london")
@@ -229,30 +273,35 @@ def impact_scores_london(spark, root, year=None, month=None, clock=None) -> Data
 
 # --- reports -----------------------------------------------------------------------------------
 
+@stored_report()
 def street_permit_details_england(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """Per-permit drill-down behind the street scores."""
     r = Run(spark, root, *_month_params(year, month), clock)
     return rep.street_permit_details(r.works("england").enriched(), r.clock)
 
 
+@stored_report()
 def street_permit_details_london(spark, root, year=None, month=None, clock=None) -> DataFrame:
     """Per-permit drill-down behind the London street scores."""
     r = Run(spark, root, *_month_params(year, month), clock)
     return rep.street_permit_details(r.works("london").enriched(), r.clock)
 
 
+@stored_report("highway_authority", "sector")
 def collaboration_overview(spark, root, year=None, month=None) -> DataFrame:
     """Collaborative, non-collaborative and total permits by authority and promoter sector."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.collaboration_overview(r.works("england").plain(), r.register)
 
 
+@stored_report("highway_authority", "sector", "work_category")
 def emergency_overview(spark, root, year=None, month=None) -> DataFrame:
     """Emergency and urgent works by authority, promoter sector and category."""
     r = Run(spark, root, *_month_params(year, month))
     return rep.emergency_overview(r.works("england").plain(), r.register)
 
 
+@stored_report("highway_authority", "promoter_organisation", "sector", "activity_type")
 def new_connections_overview(spark, root, year=None, month=None) -> DataFrame:
     """New service connections by authority, promoter, sector and activity."""
     r = Run(spark, root, *_month_params(year, month))
@@ -302,10 +351,16 @@ def check_lists_disjoint_london(spark, root, year=None, month=None) -> DataFrame
     return qa.check_lists_disjoint(w.plain(("in_progress",)), w.plain(("completed",)))
 
 
-def quality_report(spark, root, year=None, month=None) -> DataFrame:
-    """Failure counts of the eighteen assertions over lists and scores, one row each."""
+def quality_report(spark, root, year=None, month=None, fail_on_quality: bool = False) -> DataFrame:
+    """Failure counts of the eighteen assertions over lists and scores, one row each. With
+    `fail_on_quality`, raises `QualityFailure` when an assertion fails."""
     r = Run(spark, root, *_month_params(year, month))
-    return _quality_report(r)
+    for region in wk.REGIONS:
+        r.works(region).keep_lists(fresh_dir(spark, f"lists-{region}"))
+    report = _quality_report(r)
+    if fail_on_quality:
+        qa.assert_quality(report)
+    return report
 
 
 def _quality_report(r: Run, lists=None, scores=None) -> DataFrame:
@@ -360,17 +415,17 @@ def monthly_works_trend(spark, root) -> DataFrame:
 
 def overrunning_works(spark, root, year=None, month=None) -> DataFrame:
     """Completed works of the month that finished after their proposed end date."""
-    return tm.overrunning_works(completed_works_england(spark, root, year, month))
+    return tm.overrunning_works(completed_works_england.compute(spark, root, year, month))
 
 
 def works_duration_by_category(spark, root, year=None, month=None) -> DataFrame:
     """How long completed works of the month took, per work category."""
-    return tm.works_duration_by_category(completed_works_england(spark, root, year, month))
+    return tm.works_duration_by_category(completed_works_england.compute(spark, root, year, month))
 
 
 def promoter_performance(spark, root, year=None, month=None) -> DataFrame:
     """Per promoter: completed works, overruns, overrun share and mean duration."""
-    return tm.promoter_performance(completed_works_england(spark, root, year, month))
+    return tm.promoter_performance(completed_works_england.compute(spark, root, year, month))
 
 
 # --- the whole event history -------------------------------------------------------------------
@@ -381,13 +436,10 @@ def dedupe_permit_events(spark, root) -> DataFrame:
 
 
 def validate_permit_events(spark, root, store: str | None = None) -> DataFrame:
-    """Event rows with problems. With `store`, problem rows are written to the quarantine
-    table and the other rows, unchanged, to the validated event table (both by file month)."""
-    events = Tables(spark, root).permit_events
-    if store is None:
-        return ev.validate_permit_events(events)
-    paths = ld.StorePaths(store)
-    valid, problems = ev.split_valid_events(events)
+    """Event rows with problems. They are written to the quarantine table of the store, and the
+    other rows, unchanged, to its validated event table (both by file month)."""
+    paths = ld.StorePaths(store or fresh_dir(spark, "store"))
+    valid, problems = ev.split_valid_events(Tables(spark, root).permit_events)
     replace_partitions(problems, paths.event_problems, ["year", "month"])
     replace_partitions(valid, paths.valid_events, ["year", "month"])
     return spark.read.parquet(paths.event_problems).select("event_reference", "year", "month", "problems")
@@ -573,22 +625,19 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
     month_events = wk.scan_month(events, year, month)
     replace_partitions(ev.validate_permit_events(month_events), paths.event_problems, ["year", "month"])
     replace_table(r.register, paths.register)
-    lists = r.lists()
-    for name, df in lists.items():
-        replace_table(df, f"{paths.lists}/{name}")
+    lists = {name: replace_table(df, f"{paths.lists}/{name}") for name, df in r.lists().items()}
     scores = {}
     for region in wk.REGIONS:
         score_path = f"{paths.scores}/{region}"
         try:
-            stored = spark.read.parquet(score_path)
+            stored = read_table(spark, score_path)
         except AnalysisException:  # no scores stored yet: nothing to archive
             stored = None
-        # Archive first: Parquet overwrites are not transactional. Scores of the same month come from
-        # an earlier run of it, which has archived its predecessor's already.
+        # Scores of the same month come from an earlier run of it, which has archived its
+        # predecessor's already.
         if stored is not None and not arc.reports_month(stored, year, month):
             arc.archive_scores(stored, region, year, month, paths.score_archive)
-        replace_table(arc.with_reporting_month(r.scores(region), year, month), score_path)
-        scores[f"impact_scores_{region}"] = spark.read.parquet(score_path)
+        scores[f"impact_scores_{region}"] = replace_table(arc.with_reporting_month(r.scores(region), year, month), score_path)
         replace_table(rep.street_permit_details(r.works(region).enriched(), r.clock),
                       f"{paths.reports}/street_permit_details_{region}")
     replace_table(wk.annual_new_connections(events, r.dims, year - 1, r.clock), f"{paths.reports}/annual_new_connections")
@@ -598,10 +647,7 @@ def monthly_run(spark, root, year=None, month=None, store: str | None = None, fa
     replace_table(rep.collaboration_overview(plain, r.register), f"{paths.reports}/collaboration_overview")
     replace_table(rep.emergency_overview(plain, r.register), f"{paths.reports}/emergency_overview")
     replace_table(rep.new_connections_overview(plain, r.register), f"{paths.reports}/new_connections_overview")
-    stored_lists = {name: spark.read.parquet(f"{paths.lists}/{name}") for name in lists}
-    report = _quality_report(r, stored_lists, scores)
-    replace_table(report, paths.quality_report)
-    report = spark.read.parquet(paths.quality_report)
+    report = replace_table(_quality_report(r, lists, scores), paths.quality_report)
     if fail_on_quality:
         qa.assert_quality(report)
     return report
@@ -624,22 +670,18 @@ def rebuild_reports(spark, root, year=None, month=None, store: str | None = None
     reports: dict[str, DataFrame] = {
         "street_property_counts": st.street_property_counts(t.streets, t.property_links),
         "authority_profile": r.profile,
-        "annual_new_connections": annual_new_connections(spark, root),
+        "annual_new_connections": annual_new_connections.compute(spark, root),
     }
     archived = {}
     for region in wk.REGIONS:
         works = r.works(region)
         works.keep_lists(fresh_dir(spark, f"lists-{region}"))
-        scores, archive = f"{store}/impact_scores_{region}", f"{store}/archive_scores_{region}"
         try:
-            spark.read.parquet(scores)
+            read_table(spark, f"{store}/impact_scores_{region}")
         except AnalysisException:
-            replace_table(before.scores(region), scores)
-        previous = spark.read.parquet(scores)
-        # scores carry the clock of the run that made them
-        if previous.where(F.col("date_processed") == clock_column(r.clock)).isEmpty():
-            arc.archive_scores(previous, region, year, month, archive)
-        archived[f"archive_scores_{region}"] = archive
+            replace_table(before.scores(region), f"{store}/impact_scores_{region}")
+        _archive_stored_scores(region)(spark, store, year, month)
+        archived[f"archive_scores_{region}"] = f"{store}/archive_scores_{region}"
         reports |= {
             f"completed_works_{region}": works.completed(),
             f"in_progress_works_{region}": works.in_progress(),
@@ -652,9 +694,7 @@ def rebuild_reports(spark, root, year=None, month=None, store: str | None = None
         "emergency_overview": rep.emergency_overview(plain, r.register),
         "new_connections_overview": rep.new_connections_overview(plain, r.register),
     }
-    for name, report in reports.items():
-        replace_table(report, f"{store}/{name}")
-    tables = {name: spark.read.schema(report.schema).parquet(f"{store}/{name}") for name, report in reports.items()}
+    tables = {name: replace_table(report, f"{store}/{name}") for name, report in reports.items()}
     for name, path in archived.items():
         tables[name] = arc.archived(spark, path).where(F.col("period") == period)
     counts = [table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, table in tables.items()]
@@ -666,7 +706,7 @@ def rebuild_reports(spark, root, year=None, month=None, store: str | None = None
 def overdue_in_progress_works(spark, root, year=None, month=None) -> DataFrame:
     """In-progress works of the month still open past their proposed end date."""
     y, m = _month_params(year, month)
-    return tm.overdue_in_progress_works(in_progress_works_england(spark, root, y, m), y, m)
+    return tm.overdue_in_progress_works(in_progress_works_england.compute(spark, root, y, m), y, m)
 
 
 def authority_score_trend(spark, root) -> DataFrame:

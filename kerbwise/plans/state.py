@@ -9,8 +9,8 @@ of merge order, so the result does not depend on the order months arrive in and
 month changes nothing. Distinct counts stay exact because each event reference belongs to one
 file month.
 
-Each merge writes a new snapshot folder (`version=N`) and then reads it, because a Parquet
-folder cannot be overwritten while the job reading it runs.
+Each merge writes the state anew beside the current one and then switches to it
+(`sinks.tables.replace_table`), so a merge that stops midway leaves the state as it was.
 """
 
 from __future__ import annotations
@@ -21,35 +21,27 @@ from pyspark.sql import functions as F
 
 from ..operators.latest import ORDER_REF, ORDER_TIME, latest_struct
 from ..schemas import EVENT_COLUMNS
-from ..sinks.tables import replace_table
+from ..sinks.tables import read_table, replace_table
 from .works import PERMIT, scan_month
 
 PAYLOAD = [c for c in EVENT_COLUMNS if c != PERMIT]
 
 
 class PermitStateStore:
-    """Stored permit state under `root`, as snapshots `state/version=N`."""
+    """Stored permit state under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = self._latest_version()
-
-    def _latest_version(self) -> int:
-        try:
-            versions = self.spark.read.parquet(f"{self.root}/state").select("version").distinct()
-            row = versions.agg(F.max("version")).first()
-            return int(row[0]) if row and row[0] is not None else 0
-        except AnalysisException:
-            return 0
+        self.path = f"{root.rstrip('/')}/state"
 
     def current(self) -> DataFrame | None:
-        if self.version == 0:
+        try:
+            return read_table(self.spark, self.path)
+        except AnalysisException:  # no month has been merged yet
             return None
-        return self.spark.read.parquet(f"{self.root}/state/version={self.version}")
 
     def merge_month(self, events: DataFrame, year: int, month: int) -> DataFrame:
-        """Merge one file month of `events` into the state; returns the new snapshot."""
+        """Merge one file month of `events` into the state; returns the new state."""
         key = year * 100 + month
         incoming = scan_month(events, year, month).where(F.col(PERMIT).isNotNull()).groupBy(PERMIT).agg(
             latest_struct(PAYLOAD).alias("_in"),
@@ -77,9 +69,7 @@ class PermitStateStore:
             PERMIT, f"_best.{ORDER_TIME}", f"_best.{ORDER_REF}",
             *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "month_counts", total.alias("events"),
         )
-        self.version += 1
-        replace_table(snapshot, f"{self.root}/state/version={self.version}")
-        return self.current()
+        return replace_table(snapshot, self.path)
 
     def table(self) -> DataFrame:
         """The current state: 48 event columns and `events`."""

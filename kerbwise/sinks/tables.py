@@ -1,15 +1,17 @@
-"""Writing stored tables: replace, replace partitions, append, and load reports.
+"""Writing stored tables: replace, replace parts, replace partitions, append, and load reports.
 
-Overwrites are not transactional on plain Parquet folders, so callers order their writes (the
-monthly run archives scores before replacing them) and every write is idempotent: rerunning a
-load replaces exactly what it wrote before.
+A replaced table has two slots. A new version goes to the slot that is not in use, and one small
+record, written last, makes it the current one: whatever stops a write, readers find the old version
+whole. `read_table` reads such a table, during a write too. Months of the event table are replaced in
+place (`replace_partitions`); rerunning a load replaces exactly what it wrote before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +29,73 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table at `path` with `df`."""
-    df.write.mode("overwrite").parquet(path)
+COMMITS = "commit long, part string, slot int"
+
+
+def _slots(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """(commit, slot) in use for each part of a replaced table. One small row per part and write."""
+    newest = spark.read.schema(COMMITS).parquet(f"{path}/commits").groupBy("part").agg(
+        F.max(F.struct("commit", "slot")).alias("used")
+    )
+    return {r["part"]: (r["used"]["commit"], r["used"]["slot"]) for r in newest.collect()}
+
+
+def _slots_or_none(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    try:
+        return _slots(spark, path)
+    except AnalysisException:  # nothing stored yet
+        return {}
+
+
+def _commit(spark: SparkSession, path: str, used: dict[str, tuple[int, int]], slots: dict[str, int]) -> None:
+    """Make the given slots the current ones: a single file that appears whole or not at all."""
+    number = max((commit for commit, _ in used.values()), default=0) + 1
+    rows = [(number, part, slot) for part, slot in slots.items()]
+    spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with `df`, which may be built on the table itself, and return
+    what is stored. Only one job may write a table at a time."""
+    spark = df.sparkSession
+    used = _slots_or_none(spark, path)
+    slot = 1 - used[""][1] if used else 0
+    df.write.mode("overwrite").parquet(f"{path}/slot={slot}")
+    _commit(spark, path, used, {"": slot})
+    return read_table(spark, path, df.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of a table written by `replace_table`; an `AnalysisException` if there is
+    none."""
+    slot = _slots(spark, path)[""][1]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/slot={slot}")
+
+
+def replace_parts(df: DataFrame, path: str, part: str, values: Sequence) -> None:
+    """Replace those parts of a table that `values` of the column `part` name with the rows of `df`,
+    which holds rows for each of them. All parts change at once; the others stay."""
+    spark = df.sparkSession
+    used = _slots_or_none(spark, path)
+    slots = {str(v): 1 - used.get(str(v), (0, 1))[1] for v in values}
+    second = [v for v in values if slots[str(v)]]
+    rows = df.withColumn("slot", F.when(F.col(part).isin(second), 1).otherwise(0) if second else F.lit(0))
+    replace_partitions(rows, f"{path}/parts", [part, "slot"])
+    _commit(spark, path, used, slots)
+
+
+def read_parts(spark: SparkSession, path: str, part: str, values: Iterable | None = None) -> DataFrame | None:
+    """Rows of the given parts (all by default) of a table written by `replace_parts`; None if none
+    of them is stored."""
+    chosen = None if values is None else {str(v) for v in values}
+    folders = [
+        f"{path}/parts/{part}={value}/slot={slot}"
+        for value, (_, slot) in _slots_or_none(spark, path).items() if chosen is None or value in chosen
+    ]
+    if not folders:
+        return None
+    return spark.read.option("basePath", f"{path}/parts").parquet(*folders).drop("slot")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],

@@ -2,8 +2,9 @@
 
 Events may arrive in any order, late, and more than once. Each job deduplicates on the event
 reference in streaming state, keeps its aggregation in the state store (checkpointed, so a
-restart neither loses nor double counts), and upserts the changed groups into a stored Parquet
-table from `foreachBatch`, rewriting only the table partitions that changed.
+restart neither loses nor double counts), and upserts the changed groups into a stored table from
+`foreachBatch`, rewriting only the parts that changed. The parts of a batch become current together,
+after all are written, so a job can stop at any point and go on later.
 
 No watermark is set: late events must still count, so state is kept for every key. Sessions
 from `session.build_session` use the RocksDB state store provider, which keeps that state on
@@ -15,14 +16,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.times import iso_timestamp
 from ..operators.latest import latest_struct
 from ..schemas import EVENT_COLUMNS, EVENT_SCHEMA
-from ..sinks.tables import replace_partitions
+from ..sinks.tables import read_parts, replace_parts
 
 PERMIT = "permit_reference_number"
 STATE_BUCKETS = 64
@@ -43,29 +44,22 @@ def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
-def _upsert_partitions(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Merge changed rows into the table: rewrite each touched partition with the new rows
-    replacing rows of equal keys. Idempotent for a replayed batch."""
+def _upsert(batch: DataFrame, table_path: str, keys: Sequence[str], part: str) -> None:
+    """Merge changed rows into the table: each touched part is written anew with the new rows in place
+    of rows of equal keys, and all of them become current at once. A stop before that leaves the table
+    as it was; a replayed batch changes nothing."""
     spark = batch.sparkSession
     changed = batch.persist()
     try:
-        if changed.isEmpty():
+        touched = [r[0] for r in changed.select(part).distinct().collect()]
+        if not touched:
             return
-        try:
-            existing = spark.read.parquet(table_path)
-        except AnalysisException:  # the table does not exist yet
-            existing = None
-        if existing is not None:
-            touched = changed.select(partition_col).distinct()
-            old = existing.join(F.broadcast(touched), partition_col, "left_semi")
+        merged, old = changed, read_parts(spark, table_path, part, touched)
+        if old is not None:
             new_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
             same_key = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
-            kept = old.join(new_keys, same_key, "left_anti")
-            # cut lineage to the shared checkpoint folder before replacing the partitions it reads
-            merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
-            replace_partitions(merged, table_path, [partition_col])
-        else:
-            replace_partitions(changed, table_path, [partition_col])
+            merged = old.join(new_keys, same_key, "left_anti").unionByName(changed)
+        replace_parts(merged, table_path, part, touched)
     finally:
         changed.unpersist()
 
@@ -88,14 +82,18 @@ def hourly_event_counts_query(events: DataFrame, table_path: str, checkpoint: st
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
         rows = batch.withColumn("month_start", F.trunc(F.to_date("hour_start"), "month"))
-        _upsert_partitions(rows, table_path, ["highway_authority_swa_code", "hour_start"], "month_start")
+        _upsert(rows, table_path, ["highway_authority_swa_code", "hour_start"], "month_start")
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(upsert).trigger(availableNow=True).start())
 
 
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("highway_authority_swa_code", "hour_start", F.col("events").cast("bigint"))
+    """The stored hourly counts; empty before the first batch."""
+    counts = read_parts(spark, table_path, "month_start")
+    if counts is None:
+        return spark.createDataFrame([], "highway_authority_swa_code string, hour_start timestamp, events bigint")
+    return counts.select("highway_authority_swa_code", "hour_start", F.col("events").cast("bigint"))
 
 
 def permit_state_query(events: DataFrame, table_path: str, checkpoint: str):
@@ -119,11 +117,15 @@ def permit_state_query(events: DataFrame, table_path: str, checkpoint: str):
             "events",
             F.pmod(F.xxhash64(PERMIT), F.lit(STATE_BUCKETS)).alias("bucket"),
         )
-        _upsert_partitions(rows, table_path, [PERMIT], "bucket")
+        _upsert(rows, table_path, [PERMIT], "bucket")
 
     return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(upsert).trigger(availableNow=True).start())
 
 
 def read_permit_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*EVENT_COLUMNS, "events")
+    """The stored permit state; empty before the first batch."""
+    state = read_parts(spark, table_path, "bucket")
+    if state is None:
+        return spark.createDataFrame([], T.StructType([*EVENT_SCHEMA, T.StructField("events", T.LongType())]))
+    return state.select(*EVENT_COLUMNS, "events")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbwise import jobs
 from kerbwise.plans import events as ev
 from kerbwise.schemas import EVENT_SCHEMA
+from kerbwise.sinks.tables import read_table
 from kerbwise.sources.tables import Tables
 
 from .conftest import data_dir
@@ -32,13 +33,14 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", REPORT_QUERIES)
 def test_no_python_or_cartesian(spark, name):
-    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    job = getattr(jobs, name)
+    text = plan_text(getattr(job, "compute", job)(spark, data_dir("sf0.01")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans {bad}"
 
 
 def test_month_filter_reaches_scan_and_partitions(spark, tmp_path):
-    text = plan_text(jobs.completed_works_england(spark, data_dir("sf0.01")))
+    text = plan_text(jobs.completed_works_england.compute(spark, data_dir("sf0.01")))
     assert "EqualTo(month,6)" in text and "EqualTo(year,2025)" in text
     # the same job over a table partitioned by file month prunes partitions
     events = spark.read.parquet(f"{data_dir('sf0.01')}/permit_events.parquet")
@@ -46,7 +48,7 @@ def test_month_filter_reaches_scan_and_partitions(spark, tmp_path):
     events.write.partitionBy("year", "month").parquet(f"{root}/permit_events.parquet")
     for t in ("streets", "property_links", "organisations"):
         spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
-    text = plan_text(jobs.completed_works_england(spark, root))
+    text = plan_text(jobs.completed_works_england.compute(spark, root))
     assert "PartitionFilters: [isnotnull(year" in text and "(month" in text
     ref = {r.permit_reference_number for r in jobs.completed_works_england(spark, data_dir("sf0.01")).collect()}
     assert {r.permit_reference_number for r in jobs.completed_works_england(spark, root).collect()} == ref
@@ -94,7 +96,7 @@ def test_monthly_run_archives_before_replacing(spark, tmp_path):
     store = str(tmp_path / "store")
     report = jobs.monthly_run(spark, root, 2025, 5, store=store, fail_on_quality=False)
     assert report.count() == 18
-    first = spark.read.parquet(f"{store}/scores/england").count()
+    first = read_table(spark, f"{store}/scores/england").count()
     jobs.monthly_run(spark, root, 2025, 6, store=store, fail_on_quality=False)
     archive = spark.read.parquet(f"{store}/score_archive")
     labelled = archive.where((F.col("region") == "england") & (F.col("period") == "04_2025"))

@@ -1,6 +1,7 @@
 """Rebuilding all reports of a month into a store that earlier runs have filled."""
 
 from kerbwise import jobs
+from kerbwise.sinks.tables import read_table
 
 from .conftest import data_dir
 
@@ -25,5 +26,5 @@ def test_reports_are_replaced_and_archives_kept(spark, tmp_path):
         if not name.startswith("archive"):
             month = {} if name in ("street_property_counts", "authority_profile", "annual_new_connections") else {"year": 2025, "month": 6}
             expected = getattr(jobs, name)(spark, root, **month).drop("date_processed", "date_time_processed")
-            stored = spark.read.parquet(f"{store}/{name}").select(*expected.columns)
+            stored = read_table(spark, f"{store}/{name}").select(*expected.columns)
             assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count() == june[name], name
