@@ -8,8 +8,9 @@ CSV parsing stay in the JVM (`sources.documents`, `from_csv`).
 from __future__ import annotations
 
 import io
+import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,40 @@ def read_zipped_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return unzip_documents(files).hint("rebalance")
 
 
+RECORD_BYTES = 1 << 20
+_CLOSED_CELLS = re.compile(r'(^|,)"(?:[^"]|"")*"')
+_TO_CLOSING_QUOTE = re.compile(r'(?:[^"]|"")*"(?!")')
+
+
+def _cell_stays_open(line: str, is_open: bool) -> bool:
+    """Whether a quoted cell is still open at the end of a line, given whether one was before it."""
+    if is_open:
+        closing = _TO_CLOSING_QUOTE.match(line)
+        if closing is None:
+            return True
+        line = line[closing.end():]
+    return '"' in line and re.search(r'(?:^|,)"', _CLOSED_CELLS.sub(r"\1", line)) is not None
+
+
+def csv_records(lines: Iterable[str]) -> Iterator[str]:
+    """Records of a CSV text: lines, joined where a quoted cell holds the line break. A cell that does
+    not close within `RECORD_BYTES` was no quoted cell: its lines are records of their own."""
+    kept: list[str] = []
+    size, is_open = 0, False
+    for line in lines:
+        is_open = _cell_stays_open(line, is_open)
+        kept.append(line)
+        size += len(line)
+        if is_open and size <= RECORD_BYTES:
+            continue
+        if is_open:
+            yield from (part.rstrip("\r\n") for part in kept)
+        else:
+            yield "".join(kept).rstrip("\r\n")
+        kept, size, is_open = [], 0, False
+    yield from (part.rstrip("\r\n") for part in kept)
+
+
 def _extract_first_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -83,11 +118,11 @@ def _extract_first_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 if not names:
                     raise FileNotFoundError(f"no CSV file in archive {path}")
                 with zf.open(names[0]) as fh:
-                    text = io.TextIOWrapper(fh, encoding="utf-8-sig")
-                    next(text, None)  # the header row
+                    records = csv_records(io.TextIOWrapper(fh, encoding="utf-8-sig", newline="\n"))
+                    next(records, None)  # the header row
                     out = []
-                    for line in text:
-                        out.append(line.rstrip("\r\n"))
+                    for record in records:
+                        out.append(record)
                         if len(out) >= 65536:
                             yield pa.RecordBatch.from_pydict({"path": [path] * len(out), "line": out})
                             out = []
@@ -96,7 +131,8 @@ def _extract_first_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def read_zipped_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Data lines (header skipped) of the first `.csv` member of each ZIP archive.
+    """Records (header skipped) of the first `.csv` member of each ZIP archive, as their text. A
+    line break inside a quoted cell does not end a record.
 
     An archive without a CSV member fails the load.
     """
@@ -110,9 +146,10 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Every field is parsed as text and cast with `try_cast`; a row whose field count differs from
     the schema, or whose non-empty field fails its cast, gets an error message and NULL fields.
     """
+    source = [F.col("path")] if "path" in lines.columns else []
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields) + ", _malformed string"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
-    parsed = lines.select("line", F.from_csv(F.col("line"), text_schema, options).alias("_t"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "escape": '"'}
+    parsed = lines.select(*source, "line", F.from_csv(F.col("line"), text_schema, options).alias("_t"))
     casts = [F.col(f"_t.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     bad_cast = F.array(*[
         F.when(F.col(f"_t.{f.name}").isNotNull() & F.col(f"_t.{f.name}").try_cast(f.dataType).isNull(), F.lit(f.name))
@@ -124,13 +161,13 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     ).when(
         F.size(failed) > 0, F.concat(F.lit("bad value in "), F.array_join(failed, ", "))
     )
-    return parsed.select(*casts, "line", err.alias("_error"))
+    return parsed.select(*casts, *source, "line", err.alias("_error"))
 
 
 def read_zipped_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
     """Rows of the first CSV of each archive, header skipped, columns named by position.
 
-    Output: the schema's columns, the raw `line` and `_error` (NULL for good rows), ready for a
+    Output: the schema's columns, the archive's `path`, the raw `line` and `_error` (NULL for good rows), ready for a
     load report. Parsing runs after a repartition, so one large archive still parses in parallel.
     """
     lines = read_zipped_csv_lines(spark, paths).hint("rebalance")

@@ -63,7 +63,7 @@ def _features(attributes: list[T.StructField], layer: str | None):
                         if not rows:
                             break
                         out = {n: [] for n in names}
-                        out["geometry"], out["_error"] = [], []
+                        out["geometry"], out["_error"], out["path"] = [], [], [path] * len(rows)
                         for r in rows:
                             for n, v in zip(names, r[:-1]):
                                 out[n].append(v)
@@ -83,12 +83,12 @@ def read_geopackage(spark: SparkSession, paths: str | list[str], attributes: T.S
                     layer: str | None = None) -> DataFrame:
     """Features of the first feature table (or `layer`) of each GeoPackage (or ZIP holding one).
 
-    Output: the `attributes` columns (by name), `geometry` as WKT and `_error` (NULL when the
-    geometry converted). A missing GeoPackage or feature table fails the load.
+    Output: the `attributes` columns (by name), `geometry` as WKT, `_error` (NULL when the
+    geometry converted) and the file's `path`. A missing GeoPackage or feature table fails the load.
     """
     files = spark.read.format("binaryFile").load(paths)
     fields = [f for f in attributes.fields if f.name != "geometry"]
-    out_schema = T.StructType(fields + [T.StructField("geometry", T.StringType()), T.StructField("_error", T.StringType())])
+    out_schema = T.StructType(fields + [T.StructField("geometry", T.StringType()), T.StructField("_error", T.StringType()), T.StructField("path", T.StringType())])
     feats = files.select("path", "content").mapInArrow(_features(fields, layer), out_schema)
     return feats.hint("rebalance")
 

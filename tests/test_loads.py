@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from kerbwise import jobs
 from kerbwise.plans import events as ev
-from kerbwise.plans.loads import load_event_documents, load_property_links_archives, load_streets
+from kerbwise.plans.loads import (
+    LandedFiles, load_all_sources, load_event_documents, load_property_links_archives, load_streets,
+)
 from kerbwise.schemas import EVENT_SCHEMA, PROPERTY_LINK_SCHEMA
-from kerbwise.sources.archives import read_zipped_csv, read_zipped_json
+from kerbwise.sinks.tables import read_table
+from kerbwise.sources.archives import RECORD_BYTES, csv_records, read_zipped_csv, read_zipped_json
 from kerbwise.streaming import live
 
 from .builders import event, write_tables
@@ -86,6 +89,37 @@ def test_zipped_csv_and_missing_csv(spark, tmp_path):
         read_zipped_csv(spark, str(tmp_path / "nocsv"), PROPERTY_LINK_SCHEMA).collect()
 
 
+def test_all_sources_load_in_one_run(spark, tmp_path):
+    landing = str(tmp_path)
+    _write_zip(f"{landing}/events/2025/07.zip", [("a.json", _doc(1, "P1")), ("a2.json", _doc(1, "P1")), ("b.json", "{")])
+    header = "correlation_id,identifier_1,version_number_1,version_date_1,identifier_2,version_number_2,version_date_2,confidence"
+    # made-up links: a cell with a line break and quotes, a short record, a repeated one
+    good = "c1,1,1,20240101,100,1,20240101,"
+    lines = [header, good + '"two\nlines, ""quoted"""', "c2,2", good + "x", good + "x"]
+    _write_zip(f"{landing}/links/links.zip", [("links.csv", "\r\n".join(lines) + "\r\n")])
+    _gpkg(f"{landing}/a.gpkg", [(_line_blob([(1.0, 2.0), (3.0, 4.0)]), "s", 11), (None, "s", 12)])
+    register = "title\n" + ",".join(f"c{i}" for i in range(17)) + "\n" + '7,"A ""B""\nC"' + "," * 15 + "\n"
+    (tmp_path / "register.csv").write_text(register)
+    landed = LandedFiles(f"{landing}/events", f"{landing}/a.gpkg", f"{landing}/links", f"{landing}/register.csv")
+    store = f"{landing}/store"
+    for _ in range(2):  # a second run changes nothing
+        report = {r.table_name: tuple(r)[1:] for r in load_all_sources(spark, landed, store).collect()}
+        assert report == {"permit_events": (3, 2, 1), "property_links": (4, 3, 1), "streets": (2, 2, 1), "organisations": (1, 1, 0)}
+        errors = {(r.table_name, r.source.split("/")[-1], r.record) for r in read_table(spark, f"{store}/load_errors").collect()}
+        assert errors == {("permit_events", "b.json", "{"), ("property_links", "links.zip", "c2,2"),
+                          ("streets", "a.gpkg", '{"street_type":"s","usrn":12}')}
+        links = sorted(r.confidence for r in read_table(spark, f"{store}/property_links").collect())
+        assert links == ['two\nlines, "quoted"', "x", "x"]
+        assert read_table(spark, f"{store}/organisations").first().account_name == 'a "b"\nc'
+
+
+def test_csv_records_end_outside_quotes():
+    text = 'a,"1\n""2"""\r\nb,5" pipe\n"c\n,",""\nd'
+    assert list(csv_records(text.splitlines(keepends=True))) == ['a,"1\n""2"""', 'b,5" pipe', '"c\n,",""', "d"]
+    lost = ['x,"never closed\n', *["y\n"] * RECORD_BYTES]
+    assert list(csv_records(lost))[:2] == ['x,"never closed', "y"]
+
+
 def _gpkg(path, features):
     con = sqlite3.connect(path)
     con.executescript(
