@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .functions.times import archive_period, clock_column, previous_month
 from .plans import archive as arc
 from .plans import events as ev
+from .plans import grid
 from .plans import history as hist
 from .plans import impact as imp
 from .plans import network as net
@@ -733,3 +734,8 @@ def upcoming_disruption(spark, root, year=None, month=None) -> DataFrame:
     """Streets that works planned or still open will disrupt in the month after the reporting month."""
     r = Run(spark, root, *_month_params(year, month))
     return occ.upcoming_disruption(r.events, r.dims.street_dim, r.year, r.month)
+
+
+def disruption_map(spark, root, year=None, month=None) -> DataFrame:
+    """Disruption of the month per one-kilometre map square, for a heat map of street works."""
+    return grid.disruption_map(Run(spark, root, *_month_params(year, month)).scores("england"))
