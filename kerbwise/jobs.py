@@ -31,6 +31,7 @@ from .plans import quality as qa
 from .plans import register as reg
 from .plans import loads as ld
 from .plans import reports as rep
+from .plans import risk
 from .plans import state as pst
 from .plans import streets as st
 from .plans import timing as tm
@@ -739,3 +740,12 @@ def upcoming_disruption(spark, root, year=None, month=None) -> DataFrame:
 def disruption_map(spark, root, year=None, month=None) -> DataFrame:
     """Disruption of the month per one-kilometre map square, for a heat map of street works."""
     return grid.disruption_map(Run(spark, root, *_month_params(year, month)).scores("england"))
+
+
+def overrun_risk(spark, root, year=None, month=None) -> DataFrame:
+    """Risk of each listed works of the month to run past its proposed end, learned from the works
+    completed in earlier file months."""
+    r = Run(spark, root, *_month_params(year, month))
+    before = r.events.where(F.col("year") * 100 + F.col("month") < r.year * 100 + r.month)
+    earlier = wk.listed_rows(wk.history_lists(before, "england"), ("completed",), by=("year", "month"))
+    return risk.overrun_risk(r.works("england").plain(), earlier)
