@@ -32,7 +32,7 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
 }
 # White space, a space, then white space or the end: only there may a token reach over a space.
-_JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
+_JOINED_SPACES = r"\s (?:\s|\Z)"
 
 
 class PieceEncoder(dict):
@@ -47,7 +47,9 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are plain text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts with white space that a space joins, or with the tokenizer's own strings, stay whole.
+        self.uncut = re.compile("|".join([_JOINED_SPACES, *map(re.escape, added)]))
 
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -59,7 +61,7 @@ class PieceEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _JOINED_SPACES.search(text):
+        if self.uncut.search(text):
             return self.whole(text)
         first, *pieces = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, pieces))

@@ -105,8 +105,8 @@ def test_token_table_round_trip(spark, docs, rows, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
-    tricky = spark.createDataFrame([(900, "a  b   c \n d<|endoftext|> e "), (901, "   x\t y")], "doc_id long, text string")
+    tricky = spark.createDataFrame([(900, "a  b   c \n d<|endoftext|> e "), (901, "   x\t y"),
+                                    (902, "it's don't, x1 a_b 12ab; ß'll 'tis\u00a0z"), (903, "x ªº²x x² e\u0301a ǅ日本 ")], "doc_id long, text string")
     token_table.write_token_table(docs.select("doc_id", "text").union(tricky), str(tmp_path / "t"), file)
     table = token_table.read_token_table(spark, str(tmp_path / "t"))
     texts = [(r[0], r[1] or "") for r in rows] + [tuple(r) for r in tricky.collect()]
@@ -238,6 +238,21 @@ def test_sources_reach_their_targets(spark, docs):
     assert mixed.where("copies > 3").count() == 0
 
 
+def test_repeated_documents_reach_targets_without_ids(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice((None, 1, 2)), " ".join(rng.choices(WORDS, k=rng.randint(1, 60))), "ab"[n % 5 == 0], n) for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
+    taken = mixture.repeat_documents(docs)
+    assert taken.columns == docs.columns
+    words = Counter()
+    for r in taken.collect():
+        words[r.source] += len(r.text.split())
+    targets = {r.source: r.target for r in mixture.mix_sources(docs).select("source", "target").distinct().collect()}
+    # rows without an id and of one size share a place, and so their copies
+    assert targets.keys() == {"a", "b"} and all(abs(words[s] - t) <= 0.05 * t for s, t in targets.items())
+    assert mixture.repeat_documents(docs.limit(0)).collect() == []
+
+
 def test_quality_classifier_on_held_out_rows(spark):
     rng = random.Random(3)
 
