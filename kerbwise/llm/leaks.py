@@ -149,7 +149,7 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
-@lru_cache(64)
+@lru_cache(4)  # a document's passages follow each other
 def _words_of(text: str) -> list[bytes]:
     return text.lower().encode().split()
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbwise.llm.storage import stored
 from kerbwise.sources.tables import Tables
 
 WEIGHTS = (5, 2, 1)  # dealt to the sources in code-point order, repeating
@@ -44,24 +45,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epoch
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS, seed: int = 7
-) -> DataFrame:
-    """Copies of every document in the mix: columns doc_id, source, size (words), source_size,
-    target, copies and taken (copies * size), one row per input row.
+def placed(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """Documents with `size` (words), `place` (where chance puts them in their source, the same on every
+    run) and the `slice` of the source that starts there."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    return (
+        docs.withColumn("size", size)
+        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
+        .withColumn("slice", F.pmod("place", F.lit(SLICES)))
+    )
 
-    A source with target t and size s is taken floor(t / s) times whole; the rest is one more copy
-    of a random part. Documents are lined up by a seeded hash of their id and those whose middle
-    lies before the missing number of words get the copy, so a source misses its target by at most
-    half a document. The order, and so the mix, is the same on every run. Null texts have size 0;
-    a null source is a source of its own.
-    """
-    sized = docs.select(
-        "doc_id",
-        "source",
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-    ).withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    sized = sized.withColumn("slice", F.pmod("place", F.lit(SLICES)))
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], epochs: int, seed: int) -> DataFrame:
+    """Every document's place, its source's size and target, the copies that all documents of the source
+    get (`whole`), and whether this one gets another (`extra`)."""
+    sized = placed(docs.select("doc_id", "source", "text"), seed).drop("text")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, epochs)
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,16 +70,34 @@ def mix_sources(
         .select("a.source", "slice", "slice_start", "source_size", "target")
     )
     inside = Window.partitionBy("source", "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    whole = F.floor(F.col("target") / F.col("source_size"))
-    missing = F.col("target") - whole * F.col("source_size")
-    copies = F.when(F.col("source_size") > 0, whole + F.when(F.col("middle") < missing, 1).otherwise(0)).otherwise(0)
+    filled = F.col("source_size") > 0
+    whole = F.when(filled, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    middle = F.col("slice_start") + F.col("inside") + F.col("size") / 2
     return (
         sized.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .alias("a")
         .join(plan.alias("b"), F.expr("a.source <=> b.source and a.slice = b.slice"))
-        .select("doc_id", "a.source", "size", "source_size", "target", "slice_start", "inside")
-        .withColumn("middle", F.col("slice_start") + F.col("inside") + F.col("size") / 2)
-        .withColumn("copies", copies.cast("long"))
+        .select("doc_id", "a.source", "size", "a.slice", "place", "source_size", "target", "slice_start", "inside")
+        .withColumn("whole", whole)
+        .withColumn("extra", filled & (middle < F.col("target") - F.col("whole") * F.col("source_size")))
+    )
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS, seed: int = 7
+) -> DataFrame:
+    """Copies of every document in the mix: columns doc_id, source, size (words), source_size,
+    target, copies and taken (copies * size), one row per input row.
+
+    A source with target t and size s is taken floor(t / s) times whole; the rest is one more copy
+    of a random part. Documents are lined up by a seeded hash of their id and those whose middle
+    lies before the missing number of words get the copy, so a source misses its target by at most
+    half a document. The order, and so the mix, is the same on every run. Null texts have size 0;
+    a null source is a source of its own.
+    """
+    return (
+        _mixed(docs, weights, epochs, seed)
+        .withColumn("copies", (F.col("whole") + F.col("extra").cast("int")).cast("long"))
         .select(
             "doc_id", "source", "size", "source_size", F.col("target").cast("double"), "copies",
             (F.col("copies") * F.col("size")).alias("taken"),
@@ -89,15 +105,25 @@ def mix_sources(
     )
 
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken, with all their columns. Rows
-    that share a doc_id share the larger number of copies."""
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+def repeat_documents(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS, seed: int = 7
+) -> DataFrame:
+    """The documents of the mix of `mix_sources`, each as many times as it is taken, with all their
+    columns.
+
+    A source's extra copies go to the documents up to one place in its order. That place, one row per
+    source, is all a document needs to know its copies where it lies: texts are not shuffled. Rows that
+    share an id, or have none, are placed each by its own size, so sources keep their targets.
+    """
+    last = F.max(F.when(F.col("extra"), F.struct("slice", "place"))).alias("_last")
+    cuts = _mixed(docs, weights, epochs, seed).groupBy(F.col("source").alias("_source")).agg(F.max("whole").alias("_whole"), last)
+    cuts = stored(cuts, "source-cuts")  # with its size known, a small table is broadcast
+    own = placed(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row")), seed)
+    extra = F.coalesce(F.struct("slice", "place") <= F.col("_last"), F.lit(False)).cast("int")
     return (
-        docs.alias("d")
-        .join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-        .select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
-        .drop("_copy")
+        own.join(cuts, F.col("_row.source").eqNullSafe(F.col("_source")))
+        .select("_row", F.explode(F.array_repeat(F.lit(0), (F.col("_whole") + extra).cast("int"))))
+        .select("_row.*")
     )
 
 

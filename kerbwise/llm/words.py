@@ -8,6 +8,7 @@ document and not the size of a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,6 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_powers = np.ones((2, 1), np.uint64)
 
 
 def strings(column: pa.Array, at_once: int = 256) -> Iterator[str]:
@@ -72,15 +72,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _power_table(n: int) -> np.ndarray:
+    table = np.full((2, n), _BASE, np.uint64)
+    table[1] = pow(_BASE, -1, 1 << 64)
+    table[:, 0] = 1
+    return np.multiply.accumulate(table, axis=1, out=table)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> np.ndarray:
+    return _power_table(BLOCK_BYTES + 1)
+
+
 def powers(n: int) -> np.ndarray:
-    """Powers of the base and of its inverse, enough for a block of n bytes."""
-    global _powers
-    if _powers.shape[1] < n:
-        table = np.full((2, max(2 * BLOCK_BYTES, 2 * n)), _BASE, np.uint64)
-        table[1] = pow(_BASE, -1, 1 << 64)
-        table[:, 0] = 1
-        _powers = np.multiply.accumulate(table, axis=1)
-    return _powers
+    """Powers of the base and of its inverse, enough for a block of n bytes. Only those for a usual
+    block are kept; a longer text's last as long as its own block."""
+    return _usual_powers() if n <= BLOCK_BYTES + 1 else _power_table(n)
 
 
 def words(block: Block, lower: bool = True) -> Words:
