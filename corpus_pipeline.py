@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwise.llm.leaks import without_leaks
-from kerbwise.llm.mixture import mix_sources, repeat_documents
+from kerbwise.llm.mixture import repeat_documents
 from kerbwise.llm.quality import good_documents
 from kerbwise.llm.set_join import similar_documents
 from kerbwise.llm.storage import stored
@@ -44,7 +44,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and sample documents so that sources reach their target shares."""
-    return repeat_documents(docs, mix_sources(docs))
+    return repeat_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
