@@ -7,8 +7,10 @@ stripes and skips those that cannot hold the documents it asks for.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 
@@ -23,7 +25,7 @@ from kerbwise.session import fresh_dir
 from kerbwise.sources.tables import Tables
 
 END_ID = 0
-CACHED_PIECES = 1 << 18  # about 60 MB of Python memory
+CACHED_PIECES = 1 << 18  # in each of two halves; about 100 MB of Python memory
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -31,15 +33,26 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(64 << 20),
 }
-# White space, a space, then white space or the end: only there may a token reach over a space.
-_JOINED_SPACES = r"\s (?:\s|\Z)"
+_LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+_SIGNS = "\u00A1-\u00A9\u00AB-\u00B1\u00B4\u00B6-\u00B8\u00BB\u00BF\u00D7\u00F7\u2010-\u2027\u2030-\u205E"
+_SPACES = "\t-\r "
+# The pieces that a byte-level pre-tokeniser makes of texts in these letters, signs and ASCII.
+_PIECE = re.compile(
+    rf" ?[{_LETTERS}]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^{_LETTERS}0-9{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
+_FOREIGN = re.compile(rf"[^\x00-\x7F{_LETTERS}{_SIGNS}]")
+# Byte-level vocabularies write printable Latin-1 bytes as they are and the others from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = {b: 0x100 + n for n, b in enumerate(sorted({*range(0x100)} - {*_PRINTED}))}
 
 
 class PieceEncoder(dict):
-    """Token ids, as little-endian bytes, of text pieces that follow a space.
+    """Token ids, as little-endian bytes, of the pieces of texts, each encoded once while in use.
 
-    A byte-level pre-tokeniser always starts a new piece at a space that follows a word, so texts
-    can be cut there and each different piece encoded once.
+    No token reaches from one piece into the next. When `CACHED_PIECES` are held they become the
+    older half, from which pieces still in use are taken over; the half before it is forgotten.
+    Texts with letters beyond Latin or with the tokenizer's own strings are encoded as a whole, and
+    so is every text when the tokenizer is not a plain byte-level one.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -47,24 +60,34 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Texts with white space that a space joins, or with the tokenizer's own strings, stay whole.
-        self.uncut = re.compile("|".join([_JOINED_SPACES, *map(re.escape, added)]))
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
+        parts = json.loads(tokenizer_json)
+        cut = parts["pre_tokenizer"] or {}
+        self.plain = (
+            parts["model"].get("type", "BPE") == "BPE" and parts["normalizer"] is None
+            and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]
+        )
+        self.own = [t["content"] for t in parts["added_tokens"]]
 
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_NAMES))
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         if len(self) >= CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.whole(" " + piece)
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.uncut.search(text):
+        if not self.plain or _FOREIGN.search(text) or any(own in text for own in self.own):
             return self.whole(text)
-        first, *pieces = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
