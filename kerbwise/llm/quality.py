@@ -187,11 +187,11 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, with their own columns."""
-    columns = docs.columns
-    scored = docs.withColumn("evidence", evidence("text", train(docs, labels)))
-    priors = section_priors(scored.select(*SITE_LEVELS, "evidence"))
-    return with_verdict(scored, priors).where("keep").select(*columns)
+    """The documents that the classifier keeps, with their own columns, whatever those are called.
+    Texts are scored twice, for the priors and for the verdict, which spares a stored copy of them."""
+    row = F.struct(*docs.columns).alias("row")
+    scored = docs.select(row, *SITE_LEVELS, evidence("text", train(docs, labels)).alias("evidence"))
+    return with_verdict(scored, section_priors(scored)).where("keep").select("row.*")
 
 
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:

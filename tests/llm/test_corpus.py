@@ -286,3 +286,35 @@ def test_pipeline_runs_on_small_tables(spark, docs, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id for r in result.collect()}
     assert ids and 9 not in ids and result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_pieces_encode_as_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_table.PieceEncoder(file.read())
+    parts = [*"aZ\u00e9\u0431\u2014\u2019'std5_\u00b2\u6f22\u0301.,\t\r\x1c\x85\u00a0\u00ad\u00aa\u20ac\0", "ll", "\n", "\n", " ", " ", " ", "<|endoftext|>"]
+    chance = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(chance.choices(parts, k=chance.randint(0, 14)))
+        assert encoder.encode(text) == encoder.whole(text), repr(text)
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_table, "CACHED_PIECES", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_table.PieceEncoder(file.read())
+    for text in ["one two three four five six", "six one seven two", "", "one one one"] * 3:
+        assert encoder.encode(text) == encoder.whole(text)
+        assert len(encoder) <= 3
+
+
+def test_quality_stage_keeps_columns_named_like_its_own(spark):
+    # made-up texts; the second is labelled as bad
+    rows = [(i, "vile words" if i % 2 else "fair enough text", "en", "a", 0.5, "x", None) for i in range(40)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, evidence double, shift string, site_rate string"
+    )
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(40)], "doc_id long, quality int, toxic int")
+    kept = quality.good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == [r for r in docs.orderBy("doc_id").collect() if r.doc_id % 2 == 0]
+    assert quality.good_documents(docs.limit(0), labels).count() == 0
