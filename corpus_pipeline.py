@@ -11,13 +11,14 @@ from kerbwise.llm.leaks import without_leaks
 from kerbwise.llm.mixture import repeat_documents
 from kerbwise.llm.quality import good_documents
 from kerbwise.llm.set_join import similar_documents
-from kerbwise.llm.storage import stored
+from kerbwise.llm.storage import bound_batches, stored
 from kerbwise.llm.token_table import token_spans
 from kerbwise.sources.tables import Tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    bound_batches(spark)
     return good_documents(docs, Tables(spark, root).table("labels"))
 
 
@@ -25,6 +26,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies (five-word shingles,
     similarity 0.8); of repeated rows one stays. Rows are told apart by id and text, so different
     texts may share an id or have none."""
+    bound_batches(spark)
     key = F.xxhash64("doc_id", "text").alias("key")
     classes = similar_documents(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
     first = (
@@ -39,6 +41,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
+    bound_batches(spark)
     return without_leaks(docs, Tables(spark, root).table("benchmark"))
 
 
@@ -49,6 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the mix into a token table; where each document lies in it."""
+    bound_batches(spark)
     return token_spans(docs)
 
 
