@@ -1,16 +1,14 @@
-"""Month-by-month merge of events into a stored permit-state table.
-
-The state table holds one row per permit: its latest event (by event time, then event
-reference), its distinct event count, and that count split by file month (`month_counts`, a
-map with one entry per month the permit appears in). A merge combines the stored rows with the
-month's per-permit summary by a full outer join on the permit reference: the later event wins
-and the month's entry of `month_counts` is replaced. Both steps are idempotent and independent
-of merge order, so the result does not depend on the order months arrive in and re-merging a
-month changes nothing. Distinct counts stay exact because each event reference belongs to one
-file month.
-
-Each merge writes the state anew beside the current one and then switches to it
-(`sinks.tables.replace_table`), so a merge that stops midway leaves the state as it was.
+"""Merging events into a stored permit-state table, by file month or as they arrive.
+
+The state table holds one row per permit: its latest event (by event time, then event reference)
+and the set of its event references. A merge summarises the incoming events per permit and
+combines them with the stored rows by a full outer join on the permit reference: the later event
+wins and the sets are united. Both steps are idempotent and independent of merge order, so the
+result does not depend on the order events arrive in and merging events again changes nothing.
+
+The state is stored in buckets by permit reference, so a merge shuffles only the incoming events and
+not the state. Each merge writes the state anew beside the current one and then switches to it
+(`sinks.tables.replace_bucketed_table`), so a merge that stops midway leaves the state as it was.
 """
 
 from __future__ import annotations
@@ -21,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ..operators.latest import ORDER_REF, ORDER_TIME, latest_struct
 from ..schemas import EVENT_COLUMNS
-from ..sinks.tables import read_table, replace_table
+from ..sinks.tables import read_bucketed_table, replace_bucketed_table
 from .works import PERMIT, scan_month
 
 PAYLOAD = [c for c in EVENT_COLUMNS if c != PERMIT]
+STATE_BUCKETS = 64
 
 
 class PermitStateStore:
@@ -36,47 +35,43 @@ class PermitStateStore:
 
     def current(self) -> DataFrame | None:
         try:
-            return read_table(self.spark, self.path)
-        except AnalysisException:  # no month has been merged yet
+            return read_bucketed_table(self.spark, self.path, PERMIT, STATE_BUCKETS)
+        except AnalysisException:  # nothing has been merged yet
             return None
 
-    def merge_month(self, events: DataFrame, year: int, month: int) -> DataFrame:
-        """Merge one file month of `events` into the state; returns the new state."""
-        key = year * 100 + month
-        incoming = scan_month(events, year, month).where(F.col(PERMIT).isNotNull()).groupBy(PERMIT).agg(
-            latest_struct(PAYLOAD).alias("_in"),
-            F.count_distinct("event_reference").alias("_n"),
+    def merge(self, events: DataFrame) -> None:
+        """Merge events into the state."""
+        # dealt out as the state is, so that the two can be joined without another shuffle
+        merged = events.where(F.col(PERMIT).isNotNull()).repartition(STATE_BUCKETS, PERMIT).groupBy(PERMIT).agg(
+            latest_struct(PAYLOAD).alias("_best"), F.collect_set("event_reference").alias("event_references"),
         )
-        this_month = F.create_map(F.lit(key), F.col("_n"))
         old = self.current()
-        if old is None:
-            merged = incoming.select(PERMIT, F.col("_in").alias("_best"), this_month.alias("month_counts"))
-        else:
+        if old is not None:
             prior = old.select(
                 PERMIT, F.struct(F.col(ORDER_TIME), F.col(ORDER_REF), *[F.col(c) for c in PAYLOAD]).alias("_old"),
-                F.col("month_counts").alias("_old_counts"),
+                F.col("event_references").alias("_old_references"),
             )
-            joined = prior.join(incoming, PERMIT, "full_outer")
-            others = F.map_filter(F.coalesce(F.col("_old_counts"), F.create_map().cast("map<int,bigint>")),
-                                  lambda k, v: k != F.lit(key))
-            merged = joined.select(
-                PERMIT, F.greatest("_old", "_in").alias("_best"),
-                F.when(F.col("_in").isNull(), F.col("_old_counts"))
-                .otherwise(F.map_concat(others, this_month)).alias("month_counts"),
+            merged = prior.join(merged, PERMIT, "full_outer").select(
+                PERMIT, F.greatest("_old", "_best").alias("_best"),
+                F.coalesce(F.array_union("_old_references", "event_references"), "_old_references", "event_references")
+                .alias("event_references"),
             )
-        total = F.aggregate(F.map_values("month_counts"), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
         snapshot = merged.select(
             PERMIT, f"_best.{ORDER_TIME}", f"_best.{ORDER_REF}",
-            *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "month_counts", total.alias("events"),
+            *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "event_references",
         )
-        return replace_table(snapshot, self.path)
+        replace_bucketed_table(snapshot, self.path, PERMIT, STATE_BUCKETS)
+
+    def merge_month(self, events: DataFrame, year: int, month: int) -> None:
+        """Merge one file month of `events` into the state."""
+        self.merge(scan_month(events, year, month))
 
     def table(self) -> DataFrame:
         """The current state: 48 event columns and `events`."""
         cur = self.current()
         if cur is None:
-            raise ValueError("no month has been merged yet")
-        return cur.select(*EVENT_COLUMNS, F.col("events").cast("bigint"))
+            raise ValueError("nothing has been merged yet")
+        return cur.select(*EVENT_COLUMNS, F.size("event_references").cast("bigint").alias("events"))
 
 
 def file_months(events: DataFrame) -> list[tuple[int, int]]:
