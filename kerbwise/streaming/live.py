@@ -1,10 +1,11 @@
 """Structured Streaming jobs over arriving permit events.
 
-Events may arrive in any order, late, and more than once. Each job deduplicates on the event
-reference in streaming state, keeps its aggregation in the state store (checkpointed, so a
-restart neither loses nor double counts), and upserts the changed groups into a stored table from
-`foreachBatch`, rewriting only the parts that changed. The parts of a batch become current together,
-after all are written, so a job can stop at any point and go on later.
+Events may arrive in any order, late, and more than once. The permit state is merged into its stored
+table batch by batch. The hourly counts deduplicate on the event reference in streaming state, keep
+their aggregation in the state store (checkpointed, so a restart neither loses nor double counts), and
+upsert the changed groups into a stored table from `foreachBatch`, rewriting only the parts that
+changed. All changes of a batch become current together, after they are written, so a job can stop at
+any point and go on later.
 
 No watermark is set: late events must still count, so state is kept for every key. Sessions
 from `session.build_session` use the RocksDB state store provider, which keeps that state on
@@ -21,13 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import iso_timestamp
-from ..operators.latest import latest_struct
-from ..schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from ..plans.state import PermitStateStore
+from ..schemas import EVENT_SCHEMA
 from ..sinks.tables import read_parts, replace_parts
 
-PERMIT = "permit_reference_number"
-STATE_BUCKETS = 64
-
 
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,33 +97,20 @@ def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def permit_state_query(events: DataFrame, table_path: str, checkpoint: str):
     """Start the live permit-state job: latest event and distinct event count per permit.
 
-    A late event never replaces a later one because the state keeps the maximum of
-    (event time, event reference). The stored table is partitioned by a hash bucket of the
-    permit reference, so an upsert rewrites only the buckets it touches.
+    Each batch is merged into the stored state (`plans.state`), which knows every event it has taken
+    in. So late events and copies in other files count right, a replayed batch changes nothing, and
+    the stream itself needs to remember only how far it has read.
     """
-    payload = [c for c in EVENT_COLUMNS if c != PERMIT]
-    state = (
-        events.where(F.col(PERMIT).isNotNull())
-        .dropDuplicates(["event_reference"])
-        .groupBy(PERMIT)
-        .agg(latest_struct(payload).alias("_latest"), F.count(F.lit(1)).alias("events"))
-    )
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        PermitStateStore(batch.sparkSession, table_path).merge(batch)
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select(
-            *[F.col(PERMIT) if c == PERMIT else F.col(f"_latest.{c}").alias(c) for c in EVENT_COLUMNS],
-            "events",
-            F.pmod(F.xxhash64(PERMIT), F.lit(STATE_BUCKETS)).alias("bucket"),
-        )
-        _upsert(rows, table_path, [PERMIT], "bucket")
-
-    return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert).trigger(availableNow=True).start())
+    return (events.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(merge).trigger(availableNow=True).start())
 
 
 def read_permit_state(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored permit state; empty before the first batch."""
-    state = read_parts(spark, table_path, "bucket")
-    if state is None:
+    store = PermitStateStore(spark, table_path)
+    if store.current() is None:
         return spark.createDataFrame([], T.StructType([*EVENT_SCHEMA, T.StructField("events", T.LongType())]))
-    return state.select(*EVENT_COLUMNS, "events")
+    return store.table()

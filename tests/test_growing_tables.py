@@ -2,13 +2,21 @@
 
 from pyspark.sql import functions as F
 
+from kerbwise.schemas import EVENT_SCHEMA
 from kerbwise.sinks import tables
+from kerbwise.streaming import live
+
+from .builders import event
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _events(spark, rows):
+    return spark.createDataFrame([tuple(e.get(c) for c in EVENT_SCHEMA.fieldNames()) for e in rows], EVENT_SCHEMA)
+
+
 def test_bucketed_table_is_joined_without_a_shuffle_of_its_rows(spark, tmp_path):
     path = str(tmp_path / "it's a table")
     new = spark.range(5).select(F.col("id").alias("k"), F.lit("new").alias("v"))
@@ -20,3 +28,13 @@ def test_bucketed_table_is_joined_without_a_shuffle_of_its_rows(spark, tmp_path)
     rows = sorted(map(tuple, tables.read_bucketed_table(spark, path, "k", 4).collect()))
     assert rows == [(0, "old"), (1, "old"), (2, "old"), (3, "new"), (4, "new")]
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
+
+
+def test_permit_stream_keeps_its_state_in_the_table_alone(spark, tmp_path):
+    for n, refs in enumerate([[1, 2], [2, 3]]):  # event 2 arrives in both files
+        rows = [event(event_reference=i, permit_reference_number="P") for i in refs]
+        _events(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/events/{n}")
+        arrived = live.read_event_stream(spark, f"{tmp_path}/events")
+        live.permit_state_query(arrived, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert [(r.event_reference, r.events) for r in live.read_permit_state(spark, f"{tmp_path}/table").collect()] == [(3, 3)]
+    assert not (tmp_path / "progress" / "state").exists()
