@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from ..operators.latest import ORDER_REF, ORDER_TIME, latest_struct
 from ..schemas import EVENT_COLUMNS
-from ..sinks.tables import read_bucketed_table, replace_bucketed_table
+from ..sinks.tables import read_bucketed_table, replace_bucketed_table, stored_buckets
 from .works import PERMIT, scan_month
 
 PAYLOAD = [c for c in EVENT_COLUMNS if c != PERMIT]
-STATE_BUCKETS = 64
+MAX_BUCKETS = 64
 
 
 class PermitStateStore:
@@ -35,14 +35,16 @@ class PermitStateStore:
 
     def current(self) -> DataFrame | None:
         try:
-            return read_bucketed_table(self.spark, self.path, PERMIT, STATE_BUCKETS)
+            return read_bucketed_table(self.spark, self.path, PERMIT)
         except AnalysisException:  # nothing has been merged yet
             return None
 
     def merge(self, events: DataFrame) -> None:
         """Merge events into the state."""
+        buckets = stored_buckets(self.spark, self.path) or min(
+            MAX_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         # dealt out as the state is, so that the two can be joined without another shuffle
-        merged = events.where(F.col(PERMIT).isNotNull()).repartition(STATE_BUCKETS, PERMIT).groupBy(PERMIT).agg(
+        merged = events.where(F.col(PERMIT).isNotNull()).repartition(buckets, PERMIT).groupBy(PERMIT).agg(
             latest_struct(PAYLOAD).alias("_best"), F.collect_set("event_reference").alias("event_references"),
         )
         old = self.current()
@@ -60,7 +62,7 @@ class PermitStateStore:
             PERMIT, f"_best.{ORDER_TIME}", f"_best.{ORDER_REF}",
             *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD], "event_references",
         )
-        replace_bucketed_table(snapshot, self.path, PERMIT, STATE_BUCKETS)
+        replace_bucketed_table(snapshot, self.path, PERMIT, buckets)
 
     def merge_month(self, events: DataFrame, year: int, month: int) -> None:
         """Merge one file month of `events` into the state."""

@@ -21,11 +21,11 @@ def test_bucketed_table_is_joined_without_a_shuffle_of_its_rows(spark, tmp_path)
     path = str(tmp_path / "it's a table")
     new = spark.range(5).select(F.col("id").alias("k"), F.lit("new").alias("v"))
     tables.replace_bucketed_table(new.withColumn("v", F.lit("old")), path, "k", 4)
-    old = tables.read_bucketed_table(spark, path, "k", 4)
+    old = tables.read_bucketed_table(spark, path, "k")
     joined = old.join(new.where("k > 2").repartition(4, "k").withColumnRenamed("v", "w"), "k", "full_outer")
     assert _plan(joined).count("Exchange hashpartitioning") == 1
     tables.replace_bucketed_table(joined.select("k", F.coalesce("w", "v").alias("v")), path, "k", 4)
-    rows = sorted(map(tuple, tables.read_bucketed_table(spark, path, "k", 4).collect()))
+    rows = sorted(map(tuple, tables.read_bucketed_table(spark, path, "k").collect()))
     assert rows == [(0, "old"), (1, "old"), (2, "old"), (3, "new"), (4, "new")]
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
 
