@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from kerbwise.plans.events import dedupe_permit_events
 from kerbwise.schemas import EVENT_SCHEMA
 from kerbwise.sinks import tables
 from kerbwise.streaming import live
@@ -38,3 +39,21 @@ def test_permit_stream_keeps_its_state_in_the_table_alone(spark, tmp_path):
         live.permit_state_query(arrived, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
     assert [(r.event_reference, r.events) for r in live.read_permit_state(spark, f"{tmp_path}/table").collect()] == [(3, 3)]
     assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_events_without_copies_are_not_moved(spark):
+    """Only rows with a repeated reference are shuffled to be compared (made-up events)."""
+    fields = {"event_reference": F.col("id"), "version": F.lit(1).cast("long"), "year": F.lit(2025), "month": F.lit(6)}
+    rows = spark.range(0, 400, 1, 4).select(
+        *[fields.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in EVENT_SCHEMA.fields])
+    copies = rows.where("event_reference < 10")
+    same_reference = copies.withColumn("town", F.lit("elsewhere"))
+    no_reference = copies.withColumn("event_reference", F.lit(None).cast("long"))
+    events = rows.union(copies).union(same_reference).union(no_reference)
+    place = F.spark_partition_id().alias("place")
+    before = {r.event_reference: r.place for r in rows.where("event_reference >= 10").select("event_reference", place).collect()}
+    got = dedupe_permit_events(events)
+    after = got.select("event_reference", place).collect()
+    assert {r.event_reference: r.place for r in after if r.event_reference in before} == before
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, events.distinct().collect()), key=str)
+    assert got.count() == 400 + 10 + 1
