@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans.loads import load_event_documents
-from ..sources.archives import unzip_documents
+from ..sources.archives import read_zipped_json
 from ..sources.documents import ARCHIVE_PATTERN
 
 LEDGER_SCHEMA = "path string, modificationTime timestamp"
@@ -48,7 +48,6 @@ def ingest_new_archives(spark: SparkSession, landing: str, events_path: str, qua
     fresh = [tuple(r) for r in new_archives(files, _ledger(spark, ledger_path)).collect()]
     paths = [path for path, _, newest in fresh if newest]
     if paths:
-        chosen = spark.read.format("binaryFile").load(paths)
-        load_event_documents(unzip_documents(chosen).hint("rebalance"), events_path, quarantine_path)
+        load_event_documents(read_zipped_json(spark, paths), events_path, quarantine_path)
     if fresh:
         spark.createDataFrame([f[:2] for f in fresh], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)

@@ -2,8 +2,10 @@
 
 import json
 import os
+import random
 import sqlite3
 import struct
+import uuid
 import zipfile
 
 import pytest
@@ -72,6 +74,57 @@ def test_zipped_json_round_trip(spark, tmp_path):
     assert sorted(r.event_reference for r in table.collect()) == [1, 2, 3, 5, 9]
 
 
+def _most_tasks(spark, action) -> int:
+    """The largest number of tasks in a stage of what `action` runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info is not None)
+
+
+@pytest.fixture()
+def small_blocks(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_one_archive_is_read_by_several_tasks(spark, tmp_path, small_blocks):
+    rng = random.Random(5)
+    members = [(f"x/{n}.json", "".join(rng.choices("abcdefghij é", k=rng.randrange(400)))) for n in range(2000)]  # made up
+    path = tmp_path / "landing" / "2025" / "07.zip"
+    os.makedirs(path.parent)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.mkdir("x")
+        for n, (name, text) in enumerate(members):
+            zf.writestr(name, text, compress_type=zipfile.ZIP_STORED if n % 3 else None)
+    docs = read_zipped_json(spark, str(tmp_path / "landing"))
+    assert sorted((r.member_name, r.body) for r in docs.collect()) == sorted(members)
+    assert {r.archive_path for r in docs.select("archive_path").distinct().collect()} == {"2025/07.zip"}
+    assert _most_tasks(spark, read_zipped_json(spark, str(tmp_path / "landing")).collect) > 5
+
+
+def test_archive_members_that_hold_a_mark_and_broken_archives(spark, tmp_path):
+    body = "made-up text with a mark PK\x03\x04 and another PK\x03\x04"
+    path = tmp_path / "landing" / "2025" / "07.zip"
+    _write_zip(str(path), [("a.json", body), ("b.json", ""), ("c.json", body * 2)])  # stored as they are
+    docs = read_zipped_json(spark, str(tmp_path / "landing"))
+    assert sorted((r.member_name, r.body) for r in docs.collect()) == [("a.json", body), ("b.json", ""), ("c.json", body * 2)]
+    whole = path.read_bytes()
+    for broken in (whole[:-60], whole[:200], whole.replace(b"made-up", b"changed", 1), b"<html>not an archive</html>"):
+        path.write_bytes(broken)
+        with pytest.raises(Exception, match="BadZipFile"):
+            read_zipped_json(spark, str(tmp_path / "landing")).collect()
+
+
 def test_zipped_csv_and_missing_csv(spark, tmp_path):
     header = "correlation_id,identifier_1,version_number_1,version_date_1,identifier_2,version_number_2,version_date_2,confidence"
     lines = [header, "c1,1,1,20240101,100,1,20240101,high", "c2,2,1,20240101,100,1,20240101,", "c3,x,1,20240101,100,1,20240101,low"]
