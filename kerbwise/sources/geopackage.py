@@ -1,18 +1,21 @@
 """Reading street features from GeoPackage files, optionally inside ZIP archives.
 
 A GeoPackage is an SQLite database. Each file is read by one executor task: the bytes arrive
-through `binaryFile`, are opened in memory with the standard-library `sqlite3` (read-only, no
-local copy), and features stream out as bounded Arrow batches with their geometry converted to
-WKT. A geometry that fails to convert keeps its row with NULL geometry and an `_error`.
+through `binaryFile` and go to a temporary file of the task, which the standard-library `sqlite3`
+reads page by page, and features stream out as bounded Arrow batches with their geometry converted
+to WKT. A geometry that fails to convert keeps its row with NULL geometry and an `_error`.
 Parallelism beyond one task per file comes from repartitioning the features.
 """
 
 from __future__ import annotations
 
-import io
+import shutil
 import sqlite3
+import tempfile
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +26,18 @@ from ..functions.geometry import GeometryError, gpkg_to_wkt
 FEATURE_BATCH_ROWS = 10_000
 
 
-def _gpkg_bytes(path: str, content: bytes) -> bytes:
+def _copy_gpkg(path: str, content: BinaryIO, target: BinaryIO) -> None:
+    """Copy the GeoPackage that a file is or holds to `target`, a piece at a time."""
     if path.lower().endswith(".gpkg"):
-        return content
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = [n for n in zf.namelist() if n.lower().endswith(".gpkg")]
-        if not names:
-            raise FileNotFoundError(f"no GeoPackage in archive {path}")
-        return zf.read(names[0])
+        shutil.copyfileobj(content, target)
+    else:
+        with zipfile.ZipFile(content) as zf:
+            names = [n for n in zf.namelist() if n.lower().endswith(".gpkg")]
+            if not names:
+                raise FileNotFoundError(f"no GeoPackage in archive {path}")
+            with zf.open(names[0]) as member:
+                shutil.copyfileobj(member, target)
+    target.flush()
 
 
 def _feature_table(con: sqlite3.Connection, layer: str | None) -> tuple[str, str]:
@@ -46,36 +53,41 @@ def _feature_table(con: sqlite3.Connection, layer: str | None) -> tuple[str, str
     return rows[0]
 
 
+def _file_features(path: str, local: str, names: list[str], layer: str | None) -> Iterator[pa.RecordBatch]:
+    con = sqlite3.connect(f"file:{quote(local)}?immutable=1", uri=True)
+    try:
+        table, geom_col = _feature_table(con, layer)
+        cols = ", ".join(f'"{n}"' for n in names)
+        cur = con.execute(f'SELECT {cols}, "{geom_col}" FROM "{table}" ORDER BY rowid')
+        while True:
+            rows = cur.fetchmany(FEATURE_BATCH_ROWS)
+            if not rows:
+                break
+            out = {n: [] for n in names}
+            out["geometry"], out["_error"], out["path"] = [], [], [path] * len(rows)
+            for r in rows:
+                for n, v in zip(names, r[:-1]):
+                    out[n].append(v)
+                try:
+                    out["geometry"].append(gpkg_to_wkt(r[-1]))
+                    out["_error"].append(None)
+                except (GeometryError, IndexError) as exc:
+                    out["geometry"].append(None)
+                    out["_error"].append(f"geometry conversion failed: {exc}")
+            yield pa.RecordBatch.from_pydict(out)
+    finally:
+        con.close()
+
+
 def _features(attributes: list[T.StructField], layer: str | None):
     names = [f.name for f in attributes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                con = sqlite3.connect(":memory:")
-                try:
-                    con.deserialize(_gpkg_bytes(path, content))
-                    table, geom_col = _feature_table(con, layer)
-                    cols = ", ".join(f'"{n}"' for n in names)
-                    cur = con.execute(f'SELECT {cols}, "{geom_col}" FROM "{table}" ORDER BY rowid')
-                    while True:
-                        rows = cur.fetchmany(FEATURE_BATCH_ROWS)
-                        if not rows:
-                            break
-                        out = {n: [] for n in names}
-                        out["geometry"], out["_error"], out["path"] = [], [], [path] * len(rows)
-                        for r in rows:
-                            for n, v in zip(names, r[:-1]):
-                                out[n].append(v)
-                            try:
-                                out["geometry"].append(gpkg_to_wkt(r[-1]))
-                                out["_error"].append(None)
-                            except (GeometryError, IndexError) as exc:
-                                out["geometry"].append(None)
-                                out["_error"].append(f"geometry conversion failed: {exc}")
-                        yield pa.RecordBatch.from_pydict(out)
-                finally:
-                    con.close()
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                with (tempfile.NamedTemporaryFile(suffix=".gpkg") as local, pa.BufferReader(content.as_buffer()) as file):
+                    _copy_gpkg(path, file, local)
+                    yield from _file_features(path, local.name, names, layer)
     return run
 
 
